@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import cleaning, landing, raw_layer
-from ..sources.tables import read_landing
+from ..operators import cleaning, landing, landing_audit, raw_layer
+from ..sources.tables import read_landing, read_table
 
 
 def typed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,3 +63,40 @@ def clean_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows surviving each cleaning step, in cleaning order."""
     return cleaning.stage_counts(*raw_tables(spark, tables_dir))
+
+
+def landing_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed field: missing, untypeable and distinct raw values."""
+    typed = landing.typed_landing(read_landing(spark, tables_dir), keep_text=True)
+    return landing_audit.field_profile(typed)
+
+
+def customer_attribute_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose landed records disagree on an attribute."""
+    return landing_audit.customer_attribute_drift(accepted(spark, tables_dir))
+
+
+def landing_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """FeedbackIDs landed more than once with different content."""
+    return landing_audit.key_conflicts(accepted(spark, tables_dir))
+
+
+def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files delivered more than once."""
+    return landing_audit.redelivered_files(read_landing(spark, tables_dir))
+
+
+def landing_daily_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily landing volume, repeated keys and late feedback."""
+    return landing_audit.daily_arrivals(typed_records(spark, tables_dir))
+
+
+def feedback_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distribution of days between feedback and the landing of its file."""
+    return landing_audit.arrival_lag(typed_records(spark, tables_dir))
+
+
+def new_entities_in_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed customers, products, orders and topics the warehouse lacks."""
+    dims = {table: read_table(spark, tables_dir, table) for _, _, table in landing_audit.ENTITIES}
+    return landing_audit.new_entities(accepted(spark, tables_dir), dims)
