@@ -98,3 +98,13 @@ def rating_rule_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFr
 def top_terms_by_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty most frequent review terms per sentiment label."""
     return text_features.term_frequencies(documents(spark, tables_dir), "Sentiment", top=20)
+
+
+def approx_top_review_terms(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """Approximate top-k review terms from one pass of mergeable heavy-hitter summaries."""
+    from ..functions.text import terms
+    from ..operators import sketches
+
+    docs = review_tokens(spark, tables_dir)
+    exploded = docs.select(F.explode(terms(F.col("processed_text"))).alias("term"))
+    return sketches.heavy_hitters(exploded, k=k)

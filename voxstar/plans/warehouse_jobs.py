@@ -204,3 +204,24 @@ def namesake_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer names shared by several ids."""
     t = warehouse_tables(spark, tables_dir)
     return insights.namesake_customers(t["customer_dim"], t["feedback_fact"])
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct customers and exact feedback count per month."""
+    from ..operators import sketches
+
+    t = warehouse_tables(spark, tables_dir)
+    rows = t["feedback_fact"].select("DateID", "CustomerID").join(
+        t["date_dim"].select("DateID", "Year", "Month"), "DateID")
+    return sketches.approx_distinct_by(rows, ["Year", "Month"], "CustomerID", "approx_customers")
+
+
+def approx_order_amount_quantiles_by_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile order amount per review sentiment."""
+    from ..operators import sketches
+
+    t = warehouse_tables(spark, tables_dir)
+    rows = (t["feedback_fact"].select("OrderID", "ReviewID")
+            .join(t["order_dim"].select("OrderID", "TotalAmount"), "OrderID")
+            .join(t["review_dim"].select("ReviewID", "Sentiment"), "ReviewID"))
+    return sketches.approx_quantiles_by(rows, "Sentiment", "TotalAmount")
