@@ -122,13 +122,15 @@ def order_status_by_sentiment(facts: DataFrame, orders: DataFrame, reviews: Data
 def weekly_rating_trend(facts: DataFrame, dates: DataFrame, span: int = 4) -> DataFrame:
     """Weekly volume and mean rating with a moving average over ``span`` present weeks.
 
-    The window runs over one row per (Year, Week), a calendar-bounded set.
+    The window runs over one row per (Year, Week), a calendar-bounded set. Weeks with a
+    NULL Year or Week sort after all dated weeks.
     """
     rows = facts.select("DateID", "Rating").join(dates.select("DateID", "Year", "Week"), "DateID")
     weekly = rows.groupBy("Year", "Week").agg(
         F.count(F.lit(1)).alias("feedback_count"), F.sum("Rating").alias("_sum"),
         F.count("Rating").alias("_n"))
-    trailing = Window.orderBy("Year", "Week").rowsBetween(-(span - 1), 0)
+    trailing = Window.orderBy(F.col("Year").asc_nulls_last(), F.col("Week").asc_nulls_last()) \
+        .rowsBetween(-(span - 1), 0)
     moving_n = F.sum("_n").over(trailing)
     return weekly.select(
         "Year", "Week", "feedback_count",
