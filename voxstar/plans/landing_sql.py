@@ -256,3 +256,35 @@ SELECT 'category', COUNT(DISTINCT CategoryID),
        COUNT(*) FILTER (WHERE CategoryID IS NOT NULL AND CategoryID NOT IN (SELECT CategoryID FROM category_dim))
 FROM r
 """
+
+STREAMING_CUSTOMER_FEEDBACK_COUNTS_SQL = (
+    f"WITH {ACCEPTED_CTE}, raw_feedback AS ({_first_per_key('FeedbackID', RAW_FEEDBACK_COLUMNS)}) "
+    "SELECT CustomerID, COUNT(*) AS feedback_count, MAX(FeedbackDate) AS last_feedback_date "
+    "FROM raw_feedback GROUP BY CustomerID"
+)
+
+STREAMING_DAILY_SENTIMENT_COUNTS_SQL = f"""
+WITH {ACCEPTED_CTE},
+files AS (SELECT src_file, MIN(arrived_at) AS first_arrival FROM feedback_landing GROUP BY src_file),
+ordered AS (SELECT src_file, row_number() OVER (ORDER BY first_arrival, src_file) AS file_no FROM files),
+r AS (SELECT DISTINCT ON (a.src_file, a.src_line) a.*, o.file_no
+      FROM accepted a JOIN ordered o ON a.src_file = o.src_file WHERE a.FeedbackDate IS NOT NULL),
+per_file AS (SELECT file_no, MAX(FeedbackDate) AS latest FROM r GROUP BY file_no),
+marks AS (SELECT o.file_no, (SELECT MAX(latest) FROM per_file p WHERE p.file_no < o.file_no) - INTERVAL 7 DAY AS watermark
+          FROM ordered o)
+SELECT r.FeedbackDate, r.Sentiment, COUNT(*) AS n
+FROM r JOIN marks m ON r.file_no = m.file_no
+WHERE m.watermark IS NULL OR r.FeedbackDate >= m.watermark
+GROUP BY r.FeedbackDate, r.Sentiment
+"""
+
+
+def _profile_row(f: str) -> str:
+    bad = f"(NOT {_missing(f)} AND ({_typed(f)}) IS NULL)" if f in _TYPED_NAMES else "false"
+    token = f"CASE WHEN length({f}) <= 64 THEN 'v:' || {f} ELSE 'h:' || sha256({f}) END"
+    return (f"SELECT '{f}' AS field, COUNT(*) AS rows, COUNT(*) FILTER (WHERE {_missing(f)}) AS missing, "
+            f"COUNT(*) FILTER (WHERE {bad}) AS bad, "
+            f"COUNT(DISTINCT CASE WHEN NOT {_missing(f)} THEN {token} END) AS distinct_values FROM feedback_landing")
+
+
+LANDING_FIELD_PROFILE_SQL = " UNION ALL ".join(_profile_row(f) for f in LANDING_FIELDS)
