@@ -1,7 +1,9 @@
 """Column expressions that type landed CSV text.
 
-Every parser is a plain Catalyst expression (regex test plus ``try_cast``), so typing
-runs inside whole-stage code generation with no Python in the loop.
+Every parser is a plain Catalyst expression (a regex test plus ``try_cast``), so typing
+runs inside whole-stage code generation with no Python in the loop. The expressions are
+kept small on purpose: a landed record has 25 fields, and a generated method that grows
+too large is no longer compiled to machine code by the JVM.
 """
 
 from __future__ import annotations
@@ -12,45 +14,62 @@ from pyspark.sql import types as T
 
 # Cell texts that mean "no value", besides NULL and the empty string.
 MISSING_TOKENS = ["NA", "N/A", "null", "NULL", "None", "NaN"]
+_MISSING_OR_EMPTY = MISSING_TOKENS + [""]
+
+# Unicode white space: tab, LF, VT, FF, CR, space, NEL, no-break space, ogham space mark,
+# the en quad to hair space range, line and paragraph separators, narrow no-break space,
+# medium mathematical space and ideographic space.
+WHITESPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+              + "\u2028\u2029\u202f\u205f\u3000")
 
 _INTEGER_TEXT = r"^-?[0-9]+(\.0+)?$"
 _MONEY_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+_MISSING_TEXT = "^(" + "|".join(t.replace("/", "/") for t in MISSING_TOKENS) + ")?$"
+
+
 def is_missing(c: Column) -> Column:
     """True when a landed cell holds no value: NULL, empty or a missing-value token."""
-    return c.isNull() | (c == F.lit("")) | c.isin(MISSING_TOKENS)
+    return c.isNull() | c.rlike(_MISSING_TEXT)
+
+
+def holds_value(c: Column) -> Column:
+    """True when a landed cell holds a value (never NULL itself)."""
+    return c.isNotNull() & ~c.rlike(_MISSING_TEXT)
 
 
 def trim_space(c: Column) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def present(c: Column) -> Column:
     """The cell text, or NULL when the cell is missing."""
-    return F.when(~is_missing(c), c)
+    return F.when(~c.rlike(_MISSING_TEXT), c)
+
 
+def parse_integer(c: Column, target: T.DataType | str) -> Column:
+    """Text like ``42``, `` 42`` or ``42.0`` as an integer; anything else (or overflow) is NULL.
 
-def parse_integer(c: Column, target: T.DataType) -> Column:
-    """Text like ``42``, `` 42`` or ``42.0`` as an integer; anything else (or overflow) is NULL."""
-    t = trim_space(present(c))
-    digits = F.regexp_replace(t, r"\.0+$", "")
+    Missing tokens never match the digit pattern, so they need no separate test.
+    """
+    t = trim_space(c)
+    digits = F.when(t.contains("."), F.regexp_replace(t, r"\.0+$", "")).otherwise(t)
     return F.when(t.rlike(_INTEGER_TEXT), digits.try_cast(target))
 
 
 def parse_money(c: Column, target: T.DataType = T.DecimalType(10, 2)) -> Column:
     """Text like ``-12.5`` as a decimal; currency signs, commas and overflow give NULL."""
-    t = trim_space(present(c))
+    t = trim_space(c)
     return F.when(t.rlike(_MONEY_TEXT), t.try_cast(target))
 
 
 def parse_iso_date(c: Column) -> Column:
     """Text ``YYYY-MM-DD`` naming a real calendar date (year 1 or later); else NULL."""
-    t = trim_space(present(c))
-    return F.when(t.rlike(_DATE_TEXT) & (F.substring(t, 1, 4) != F.lit("0000")),
-                  F.try_to_date(t, "yyyy-MM-dd"))
+    t = trim_space(c)
+    return F.when(t.rlike(_DATE_TEXT) & ~t.startswith("0000"), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def clamp(c: Column, low: int, high: int) -> Column:

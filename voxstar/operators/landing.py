@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.parse import is_missing, parse_integer, parse_iso_date, parse_money
+from ..functions.parse import holds_value, is_missing, parse_integer, parse_iso_date, parse_money, present
 from ..schemas import (
     DATE_FIELDS, INT_FIELDS, LANDING_FIELDS, LANDING_ORDER, LONG_FIELDS, MAX_TEXT_LENGTH,
     MONEY_FIELDS, landing_field_type,
@@ -28,45 +28,70 @@ def typed_value(name: str, raw: Column) -> Column:
         return parse_iso_date(raw)
     if name in MONEY_FIELDS:
         return parse_money(raw)
-    return F.when(~is_missing(raw), raw)
+    return present(raw)
+
+
+def without_nulls(items: list[Column]) -> Column:
+    """An array of the non-NULL items, in order (array_except keeps whole-stage codegen)."""
+    return F.array_except(F.array(*items), F.array(F.lit(None).cast("string")))
+
+
+def bad_flag(raw: Column, typed: Column) -> Column:
+    """The cell held a value that could not be typed (never NULL)."""
+    return holds_value(raw) & typed.isNull()
 
 
 def bad_fields(raw_cols: dict[str, Column], typed_cols: dict[str, Column]) -> Column:
     """Sorted names of the fields that held a value but could not be typed."""
-    flags = [F.when(~is_missing(raw_cols[name]) & typed_cols[name].isNull(), F.lit(name))
-             for name in TYPED_FIELDS]
-    return F.filter(F.array(*flags), lambda x: x.isNotNull())
+    return without_nulls([F.when(bad_flag(raw_cols[name], typed_cols[name]), F.lit(name))
+                          for name in TYPED_FIELDS])
 
 
 def typed_landing(landing: DataFrame, keep_text: bool = False) -> DataFrame:
     """Type every landed record (copies included) and add ``bad_fields``.
 
-    With ``keep_text`` the original texts stay available as ``<field>__text`` for
-    profiling jobs.
+    Also adds one boolean ``<field>__bad`` per typed field; the constraint checks read
+    those small flags instead of searching ``bad_fields``, which keeps the generated
+    code of a downstream filter compact. With ``keep_text`` the original texts stay
+    available as ``<field>__text`` for profiling jobs.
     """
     raw_cols = {f: F.col(f) for f in LANDING_FIELDS}
     typed_cols = {f: typed_value(f, raw_cols[f]) for f in LANDING_FIELDS}
     out = [F.col("src_file"), F.col("src_line").cast("bigint").alias("src_line"),
            F.col("arrived_at").cast("timestamp_ntz").alias("arrived_at")]
     out += [typed_cols[f].alias(f) for f in LANDING_FIELDS]
-    out.append(bad_fields(raw_cols, typed_cols).alias("bad_fields"))
+    out += [bad_flag(raw_cols[f], typed_cols[f]).alias(f + "__bad") for f in TYPED_FIELDS]
     if keep_text:
         out += [raw_cols[f].alias(f + "__text") for f in LANDING_FIELDS]
-    return landing.select(*out)
+    flagged = landing.select(*out)
+    names = [F.when(F.col(f + "__bad"), F.lit(f)) for f in TYPED_FIELDS]
+    return flagged.withColumn("bad_fields", without_nulls(names))
+
+
+def _reason_flags() -> list[tuple[str, Column]]:
+    """(reason, condition) for every raw-table constraint, over typed columns and the
+    ``<field>__bad`` flags; conditions are never NULL."""
+    rating = F.col("Rating")
+    flags = [("missing_key", F.col("FeedbackID").isNull()),
+             ("rating_range", rating.isNotNull() & ((rating < 1) | (rating > 5)))]
+    flags += [("bad_" + name, F.col(name + "__bad"))
+              for name in TYPED_FIELDS if name not in DATE_FIELDS]
+    flags += [("too_long_" + name, F.coalesce(F.length(F.col(name)) > limit, F.lit(False)))
+              for name, limit in MAX_TEXT_LENGTH.items()]
+    return flags
 
 
 def quarantine_reasons(typed: DataFrame) -> Column:
     """Every constraint of the raw tables that a typed record breaks, as reason codes."""
-    checks = [
-        F.array(F.when(F.col("FeedbackID").isNull(), F.lit("missing_key"))),
-        F.array(F.when(F.col("Rating").isNotNull() & ~F.col("Rating").between(1, 5),
-                       F.lit("rating_range"))),
-        F.transform(F.filter("bad_fields", lambda x: ~x.isin(DATE_FIELDS)),
-                    lambda x: F.concat(F.lit("bad_"), x)),
-        F.array(*[F.when(F.length(F.col(name)) > limit, F.lit("too_long_" + name))
-                  for name, limit in MAX_TEXT_LENGTH.items()]),
-    ]
-    return F.filter(F.concat(*checks), lambda x: x.isNotNull())
+    return without_nulls([F.when(cond, F.lit(reason)) for reason, cond in _reason_flags()])
+
+
+def is_accepted() -> Column:
+    """True when a typed record breaks no constraint."""
+    rejected = F.lit(False)
+    for _, cond in _reason_flags():
+        rejected = rejected | cond
+    return ~rejected
 
 
 def with_reasons(typed: DataFrame) -> DataFrame:
@@ -75,13 +100,13 @@ def with_reasons(typed: DataFrame) -> DataFrame:
 
 def accepted_records(typed: DataFrame) -> DataFrame:
     """Typed records that break no constraint (copies of a record are all kept)."""
-    return with_reasons(typed).where(F.size("reasons") == 0).drop("reasons")
+    return typed.where(is_accepted())
 
 
 def quarantine(typed: DataFrame) -> DataFrame:
     """One row per (src_file, src_line, reason) of a rejected record; copies add nothing."""
     return (with_reasons(typed)
-            .where(F.size("reasons") > 0)
+            .where(~is_accepted())
             .select("src_file", "src_line", F.explode("reasons").alias("reason"))
             .dropDuplicates(["src_file", "src_line", "reason"]))
 
@@ -93,3 +118,11 @@ def distinct_records(df: DataFrame) -> DataFrame:
 
 def landing_order(prefix: str = "") -> list[str]:
     return [prefix + c for c in LANDING_ORDER]
+
+
+TYPED_COLUMNS = ["src_file", "src_line", "arrived_at"] + LANDING_FIELDS + ["bad_fields"]
+
+
+def typed_columns(typed: DataFrame) -> DataFrame:
+    """The typed record as readers see it: provenance, the 25 typed fields, bad_fields."""
+    return typed.select(*TYPED_COLUMNS)

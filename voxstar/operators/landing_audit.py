@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import LANDING_FIELDS, RAW_FEEDBACK_COLUMNS
-from .landing import distinct_records, is_missing
+from .landing import TYPED_FIELDS, distinct_records, is_missing
 
 
 def _distinct_text_token(raw: Column) -> Column:
@@ -28,7 +28,7 @@ def field_profile(typed_with_text: DataFrame) -> DataFrame:
     """
     cells = F.array(*[
         F.struct(F.lit(f).alias("field"), F.col(f + "__text").alias("raw"),
-                 F.array_contains("bad_fields", f).alias("bad"))
+                 (F.col(f + "__bad") if f in TYPED_FIELDS else F.lit(False)).alias("bad"))
         for f in LANDING_FIELDS])
     exploded = typed_with_text.select(F.explode(cells).alias("c")).select("c.*")
     missing = is_missing(F.col("raw"))

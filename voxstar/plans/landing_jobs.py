@@ -27,7 +27,7 @@ def raw_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFra
 
 def landing_typed_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed record typed with the wide schema, plus the fields that failed to type."""
-    return typed_records(spark, tables_dir)
+    return landing.typed_columns(typed_records(spark, tables_dir))
 
 
 def landing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

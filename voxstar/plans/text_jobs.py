@@ -11,25 +11,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import classifier, metrics, text_features
+from ..session import checkpoint_root
 from ..sources.tables import read_table
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """review_dim rows with their processed_text."""
-    reviews = read_table(spark, tables_dir, "review_dim")
+    reviews = read_table(spark, tables_dir, "review_dim", spread_rows=True)
     tokens = text_features.review_tokens(reviews, read_table(spark, tables_dir, "stop_words"),
                                          read_table(spark, tables_dir, "lemma_forms"))
     return reviews.join(tokens, "ReviewID")
 
 
-def _with_fixed_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = documents(spark, tables_dir)
-    return docs.withColumn("is_test", F.pmod("ReviewID", F.lit(5)) == 0)
+def _with_fixed_split(spark: SparkSession, tables_dir: str, reused: bool = False) -> DataFrame:
+    """Reviews with processed_text and is_test. When several steps read them, the
+    tokenised reviews are checkpointed once to the shared checkpoint folder instead of
+    being tokenised again by every step."""
+    docs = documents(spark, tables_dir).withColumn("is_test", F.pmod("ReviewID", F.lit(5)) == 0)
+    if reused:
+        checkpoint_root(spark)
+        docs = docs.checkpoint(eager=True)
+    return docs
 
 
 def review_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """processed_text per review: word tokens, no stop words, nouns lemmatised."""
-    reviews = read_table(spark, tables_dir, "review_dim")
+    reviews = read_table(spark, tables_dir, "review_dim", spread_rows=True)
     return text_features.review_tokens(reviews, read_table(spark, tables_dir, "stop_words"),
                                        read_table(spark, tables_dir, "lemma_forms"))
 
@@ -47,13 +54,13 @@ def review_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_tfidf_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unit-length TF-IDF weights of every review, in long form."""
-    docs = _with_fixed_split(spark, tables_dir)
+    docs = _with_fixed_split(spark, tables_dir, reused=True)
     vocabulary = text_features.fit_vocabulary(docs.where(~F.col("is_test")))
     return text_features.tfidf_long(docs, vocabulary)
 
 
 def _trained(spark: SparkSession, tables_dir: str):
-    docs = _with_fixed_split(spark, tables_dir)
+    docs = _with_fixed_split(spark, tables_dir, reused=True)
     model = classifier.fit_sentiment_model(docs.where(~F.col("is_test")))
     return docs, model
 
