@@ -19,12 +19,10 @@ def first_per_key(df: DataFrame, key: str, order_cols: list[str], value_cols: li
     Ties on the order columns fall to the smallest values, so the result is
     deterministic whatever the partitioning.
     """
-    values = [c for c in value_cols if c != key]
-    packed = F.min(F.struct(*[F.col(c) for c in order_cols + values])).alias("_first")
-    out = [F.col(key)]
-    if keep_order:
-        out += [F.col("_first." + c).alias(c) for c in order_cols]
-    out += [F.col("_first." + c).alias(c) for c in values]
+    extra = [c for c in value_cols if c != key and c not in order_cols]
+    packed = F.min(F.struct(*[F.col(c) for c in order_cols + extra])).alias("_first")
+    wanted = [c for c in order_cols if keep_order or c in value_cols] + extra
+    out = [F.col(key)] + [F.col("_first." + c).alias(c) for c in wanted]
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(packed).select(*out)
 
 
