@@ -31,11 +31,23 @@ def max_id(df: DataFrame, id_col: str) -> int:
     return int(value or 0)
 
 
-def date_dim_rows(clean: DataFrame, stored_dates: DataFrame, partitions: int | None = None) -> DataFrame:
-    """DateDim rows appended for one load: one per cleaned row, numbered by FeedbackID."""
-    rows = clean.select("FeedbackID", "FeedbackDate", *DATE_PARTS)
+def date_dim_rows(clean: DataFrame, stored_dates: DataFrame, partitions: int | None = None,
+                  per_row: bool = True) -> DataFrame:
+    """DateDim rows appended for one load, identities continuing from the stored maximum.
+
+    ``per_row`` (the warehouse's established behaviour) appends one row per cleaned row,
+    numbered by FeedbackID, repeated dates included. ``per_row=False`` appends one row
+    per calendar date DateDim lacks, numbered by date, so keys stay one per date.
+    """
     start = max_id(stored_dates, "DateID") + 1
-    numbered = consecutive_ids(rows, ["FeedbackID"], start, "DateID", partitions)
+    if per_row:
+        rows = clean.select("FeedbackID", "FeedbackDate", *DATE_PARTS)
+        numbered = consecutive_ids(rows, ["FeedbackID"], start, "DateID", partitions)
+    else:
+        dates = clean.where(F.col("FeedbackDate").isNotNull()).select("FeedbackDate", *DATE_PARTS) \
+            .dropDuplicates(["FeedbackDate"])
+        new = dates.join(stored_dates.select("FeedbackDate"), "FeedbackDate", "left_anti")
+        numbered = consecutive_ids(new, ["FeedbackDate"], start, "DateID", partitions)
     return numbered.select("DateID", "FeedbackDate", *DATE_PARTS)
 
 
