@@ -133,3 +133,15 @@ def new_entities(accepted: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def quarantine_summary(typed: DataFrame) -> DataFrame:
+    """Rejected landed records per arrival day and reason, for the data-quality dashboard:
+    how many distinct records each broken rule set aside (a record with several reasons
+    counts under each)."""
+    from .landing import quarantine
+
+    rejected = quarantine(typed)
+    days = distinct_records(typed).select("src_file", "src_line", _arrival_date().alias("arrival_date"))
+    return rejected.join(days, ["src_file", "src_line"]).groupBy("arrival_date", "reason") \
+        .agg(F.count(F.lit(1)).alias("records"))

@@ -100,3 +100,8 @@ def new_entities_in_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed customers, products, orders and topics the warehouse lacks."""
     dims = {table: read_table(spark, tables_dir, table) for _, _, table in landing_audit.ENTITIES}
     return landing_audit.new_entities(accepted(spark, tables_dir), dims)
+
+
+def quarantine_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected landed records per arrival day and reason."""
+    return landing_audit.quarantine_summary(typed_records(spark, tables_dir))

@@ -288,3 +288,10 @@ def _profile_row(f: str) -> str:
 
 
 LANDING_FIELD_PROFILE_SQL = " UNION ALL ".join(_profile_row(f) for f in LANDING_FIELDS)
+
+QUARANTINE_REASON_SUMMARY_SQL = f"""
+WITH {REASONS_CTE},
+q AS (SELECT DISTINCT src_file, src_line, CAST(arrived_at AS DATE) AS arrival_date, unnest(reasons) AS reason
+      FROM judged WHERE len(reasons) > 0)
+SELECT arrival_date, reason, COUNT(*) AS records FROM q GROUP BY arrival_date, reason
+"""
