@@ -32,10 +32,34 @@ def raw_category(accepted: DataFrame) -> DataFrame:
     return raw_rows(accepted, "Category")
 
 
-def incremental_raw_rows(accepted: DataFrame, stored: DataFrame, table: str) -> DataFrame:
-    """Rows a load of ``accepted`` adds to a stored raw table: new keys only, first row wins."""
-    key, _ = RAW_TABLES[table]
-    return new_keys_only(raw_rows(accepted, table), stored, key)
+def incremental_raw_rows(accepted: DataFrame, stored: DataFrame, table: str,
+                         with_source: bool = False) -> DataFrame:
+    """Rows a load of ``accepted`` adds to a stored raw table: new keys only, first row wins.
+
+    ``with_source`` keeps the winning record's ``src_file`` and ``src_line``, so the load's
+    skip report can be derived from what was written.
+    """
+    key, columns = RAW_TABLES[table]
+    firsts = first_per_key(accepted, key, LANDING_ORDER, columns, keep_order=with_source)
+    extra = ["src_file", "src_line"] if with_source else []
+    return new_keys_only(firsts, stored, key).select(*columns, *extra)
+
+
+def skipped_against(accepted: DataFrame, written: dict[str, DataFrame]) -> DataFrame:
+    """Skip report of one load given the rows it wrote (with their source records): every
+    accepted record with a key that is not the record written for that key."""
+    parts = []
+    for table, (key, _) in RAW_TABLES.items():
+        candidates = accepted.where(F.col(key).isNotNull()).select("src_file", "src_line", key) \
+            .dropDuplicates(["src_file", "src_line", key])
+        winners = written[table].select("src_file", "src_line", key)
+        skipped = candidates.join(winners, ["src_file", "src_line", key], "left_anti")
+        parts.append(skipped.select(F.lit(table).alias("table_name"), "src_file", "src_line",
+                                    F.col(key).cast("bigint").alias("key_value")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def skip_report(accepted: DataFrame) -> DataFrame:
