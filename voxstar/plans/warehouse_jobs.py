@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import insights, reports, warehouse
 from ..schemas import WAREHOUSE_TABLES
+from ..session import checkpoint_root
 from ..sources.tables import read_table
 from . import landing_jobs
 
@@ -55,8 +56,13 @@ def date_dim_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feedback_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """FeedbackFact rows a load appends, each date resolved to its smallest DateID."""
-    clean = landing_jobs.clean_feedback(spark, tables_dir)
+    """FeedbackFact rows a load appends, each date resolved to its smallest DateID.
+
+    The cleaned rows feed both the DateDim numbering and the facts, so they are
+    checkpointed once to the shared checkpoint folder rather than cleaned twice.
+    """
+    checkpoint_root(spark)
+    clean = landing_jobs.clean_feedback(spark, tables_dir).checkpoint(eager=True)
     stored_dates = read_table(spark, tables_dir, "date_dim")
     appended_dates = warehouse.date_dim_rows(clean, stored_dates)
     lookup = warehouse.date_lookup(stored_dates, appended_dates)
