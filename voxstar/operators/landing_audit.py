@@ -116,23 +116,31 @@ ENTITIES = [("customer", "CustomerID", "customer_dim"), ("product", "ProductID",
 
 
 def new_entities(accepted: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Per entity: distinct landed ids, those the warehouse lacks, and records carrying them."""
+    """Per entity: distinct landed ids, those the warehouse lacks, and records carrying them.
+
+    One pass over the records: each record yields an (entity, id) pair per entity, which
+    is left-joined to the union of the four dimensions' keys tagged by entity.
+    """
     records = distinct_records(accepted)
-    parts = []
+    pairs = F.array(*[F.struct(F.lit(entity).alias("entity"), F.col(key).cast("bigint").alias("id"))
+                      for entity, key, _ in ENTITIES])
+    landed = records.select(F.explode(pairs).alias("p")).select("p.*").where(F.col("id").isNotNull())
+    known = None
     for entity, key, table in ENTITIES:
-        known = dims[table].select(F.col(key), F.lit(True).alias("_known")).dropDuplicates([key])
-        rows = records.select("src_file", "src_line", key).where(F.col(key).isNotNull()) \
-            .join(known, key, "left")
-        new = F.col("_known").isNull()
-        parts.append(rows.agg(
-            F.lit(entity).alias("entity"),
-            F.count_distinct(key).alias("landed_ids"),
-            F.count_distinct(F.when(new, F.col(key))).alias("new_ids"),
-            F.count_if(new).alias("new_rows")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        keys = dims[table].select(F.lit(entity).alias("entity"), F.col(key).cast("bigint").alias("id"))
+        known = keys if known is None else known.unionByName(keys)
+    known = known.where(F.col("id").isNotNull()).dropDuplicates(["entity", "id"]) \
+        .withColumn("_known", F.lit(True))
+    rows = landed.join(known, ["entity", "id"], "left")
+    new = F.col("_known").isNull()
+    counts = rows.groupBy("entity").agg(
+        F.count_distinct("id").alias("landed_ids"),
+        F.count_distinct(F.when(new, F.col("id"))).alias("new_ids"),
+        F.count_if(new).alias("new_rows"))
+    everything = accepted.sparkSession.createDataFrame([(e,) for e, _, _ in ENTITIES], "entity string")
+    return everything.join(counts, "entity", "left").select(
+        "entity", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                    for c in ["landed_ids", "new_ids", "new_rows"]])
 
 
 def quarantine_summary(typed: DataFrame) -> DataFrame:
