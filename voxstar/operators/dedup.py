@@ -8,22 +8,27 @@ group, to one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def first_per_key(df: DataFrame, key: str, order_cols: list[str], value_cols: list[str],
-                  keep_order: bool = False) -> DataFrame:
+                  keep_order: bool = False, only: Column | None = None) -> DataFrame:
     """One row per non-NULL ``key``: the values of its first row by ``order_cols``.
 
     Ties on the order columns fall to the smallest values, so the result is
-    deterministic whatever the partitioning.
+    deterministic whatever the partitioning. ``only`` restricts the candidate rows inside
+    the aggregate (``min`` skips NULLs) instead of filtering before it, so an expensive
+    projection below is evaluated once rather than again inside a pushed-down filter.
     """
     extra = [c for c in value_cols if c != key and c not in order_cols]
-    packed = F.min(F.struct(*[F.col(c) for c in order_cols + extra])).alias("_first")
+    packed = F.struct(*[F.col(c) for c in order_cols + extra])
+    if only is not None:
+        packed = F.when(only, packed)
     wanted = [c for c in order_cols if keep_order or c in value_cols] + extra
     out = [F.col(key)] + [F.col("_first." + c).alias(c) for c in wanted]
-    return df.where(F.col(key).isNotNull()).groupBy(key).agg(packed).select(*out)
+    grouped = df.groupBy(key).agg(F.min(packed).alias("_first"))
+    return grouped.where(F.col(key).isNotNull() & F.col("_first").isNotNull()).select(*out)
 
 
 def skipped_records(records: DataFrame, key: str, order_cols: list[str],

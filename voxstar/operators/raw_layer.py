@@ -7,17 +7,17 @@ over the same records would.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import LANDING_ORDER, RAW_TABLES
 from .dedup import first_per_key, new_keys_only, skipped_records
 
 
-def raw_rows(accepted: DataFrame, table: str) -> DataFrame:
-    """First row per key, in landing order, of one raw table."""
+def raw_rows(accepted: DataFrame, table: str, only: Column | None = None) -> DataFrame:
+    """First row per key, in landing order, of one raw table (among rows meeting ``only``)."""
     key, columns = RAW_TABLES[table]
-    return first_per_key(accepted, key, LANDING_ORDER, columns).select(*columns)
+    return first_per_key(accepted, key, LANDING_ORDER, columns, only=only).select(*columns)
 
 
 def raw_feedback(accepted: DataFrame) -> DataFrame:

@@ -20,9 +20,14 @@ def accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.accepted_records(typed_records(spark, tables_dir))
 
 
+def _first_accepted(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """First accepted record per key of one raw table; acceptance is tested inside the
+    aggregate so the typing projection runs once."""
+    return raw_layer.raw_rows(typed_records(spark, tables_dir), table, only=landing.is_accepted())
+
+
 def raw_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    rows = accepted(spark, tables_dir)
-    return raw_layer.raw_feedback(rows), raw_layer.raw_customer(rows), raw_layer.raw_category(rows)
+    return tuple(_first_accepted(spark, tables_dir, t) for t in ("Feedback", "Customer", "Category"))
 
 
 def landing_typed_read(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,17 +42,17 @@ def landing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_feedback_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw Feedback rows: first accepted record per FeedbackID in landing order."""
-    return raw_layer.raw_feedback(accepted(spark, tables_dir))
+    return _first_accepted(spark, tables_dir, "Feedback")
 
 
 def raw_customer_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw Customer rows: first accepted record per CustomerID in landing order."""
-    return raw_layer.raw_customer(accepted(spark, tables_dir))
+    return _first_accepted(spark, tables_dir, "Customer")
 
 
 def raw_category_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw Category rows: first accepted record per CategoryID in landing order."""
-    return raw_layer.raw_category(accepted(spark, tables_dir))
+    return _first_accepted(spark, tables_dir, "Category")
 
 
 def raw_load_skip_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,10 +24,13 @@ def spread(df: DataFrame) -> DataFrame:
     would otherwise keep most cores idle. Inputs that already have enough partitions
     (every input at cluster scale) are returned unchanged, with no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input's own layout.
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str, spread_rows: bool = False) -> DataFrame:
