@@ -92,3 +92,33 @@ def incremental_skip_report(accepted: DataFrame, stored: dict[str, DataFrame]) -
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def all_raw_rows(typed: DataFrame, only: Column | None = None) -> dict[str, DataFrame]:
+    """All three raw tables from one pass over the typed records.
+
+    Each record becomes one (table, key) candidate per raw table carrying the same
+    payload; a single first-row-wins aggregate over (table, key) keeps the first accepted
+    candidate, and the result is split by table. Three consumers of the split share one
+    scan, one typing pass and one shuffle (Spark reuses the identical exchange).
+    """
+    payload_cols = list(dict.fromkeys(c for _, cols in RAW_TABLES.values() for c in cols))
+    candidates = F.array(*[
+        F.struct(F.lit(table).alias("_table"), F.col(key).cast("bigint").alias("_key"))
+        for table, (key, _) in RAW_TABLES.items()])
+    keep = F.lit(True) if only is None else only
+    exploded = typed.select(F.explode(candidates).alias("_c"), keep.alias("_keep"),
+                            *LANDING_ORDER, *payload_cols) \
+        .select("_c._table", "_c._key", "_keep", *LANDING_ORDER, *payload_cols)
+    # The table name also rides inside the struct: splitting on it (rather than on the
+    # grouping column, which Catalyst would push below the aggregate) keeps the three
+    # branches identical, so their shuffle is computed once and reused.
+    packed = F.when(F.col("_keep"), F.struct(F.col("_table").alias("_t"),
+                                             *[F.col(c) for c in LANDING_ORDER + payload_cols]))
+    firsts = exploded.groupBy("_table", "_key").agg(F.min(packed).alias("_first")) \
+        .where(F.col("_key").isNotNull() & F.col("_first").isNotNull())
+    out = {}
+    for table, (_, columns) in RAW_TABLES.items():
+        out[table] = firsts.where(F.col("_first._t") == table).select(
+            *[F.col("_first." + c).alias(c) for c in columns])
+    return out

@@ -27,7 +27,9 @@ def _first_accepted(spark: SparkSession, tables_dir: str, table: str) -> DataFra
 
 
 def raw_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return tuple(_first_accepted(spark, tables_dir, t) for t in ("Feedback", "Customer", "Category"))
+    """The three raw tables from one typed pass over the landing."""
+    tables = raw_layer.all_raw_rows(typed_records(spark, tables_dir), only=landing.is_accepted())
+    return tables["Feedback"], tables["Customer"], tables["Category"]
 
 
 def landing_typed_read(spark: SparkSession, tables_dir: str) -> DataFrame:
