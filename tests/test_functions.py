@@ -71,3 +71,15 @@ def test_calendar_cutoffs():
     assert minus_months(dt.datetime(2025, 3, 31, 9), 1) == dt.datetime(2025, 2, 28, 9)
     assert first_date_at_or_after(dt.datetime(2024, 12, 31, 12)) == dt.date(2025, 1, 1)
     assert first_date_at_or_after(dt.datetime(2024, 12, 31)) == dt.date(2024, 12, 31)
+
+
+def test_truncated_and_true_average(spark):
+    from voxstar.operators.reports import rating_by_quarter
+
+    facts = spark.createDataFrame([(1, 1, 4), (2, 1, 5), (3, 1, 5), (4, 2, None)],
+                                  "FeedbackID long, DateID long, Rating int")
+    dates = spark.createDataFrame([(1, 1), (2, 3)], "DateID long, Quarter int")
+    truncated = {r.Quarter: r.AverageRating for r in rating_by_quarter(facts, dates).collect()}
+    assert truncated == {1: 4, 3: None}
+    true_mean = {r.Quarter: r.AverageRating for r in rating_by_quarter(facts, dates, integer_avg=False).collect()}
+    assert abs(true_mean[1] - 14 / 3) < 1e-12 and true_mean[3] is None

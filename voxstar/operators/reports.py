@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from ..functions.calendar import (
     DEFAULT_AS_OF, as_timestamp, first_date_at_or_after, minus_months,
 )
-from ..functions.stats import count_equal, truncated_avg
+from ..functions.stats import count_equal, mean, truncated_avg
+
+
+def _rating_avg(integer_avg: bool):
+    """The original reports' truncated integer average, or the true mean when
+    ``integer_avg`` is off (truncation hides differences such as 3.1 against 3.9)."""
+    return truncated_avg("Rating") if integer_avg else mean("Rating")
 
 
 def _dates_from(dates: DataFrame, as_of, months_back: int) -> DataFrame:
@@ -32,7 +38,7 @@ def _dates_from(dates: DataFrame, as_of, months_back: int) -> DataFrame:
 
 def top_positive_customers(facts: DataFrame, customers: DataFrame, reviews: DataFrame,
                            dates: DataFrame, as_of: dt.datetime | str = DEFAULT_AS_OF,
-                           top: int = 5) -> DataFrame:
+                           top: int = 5, integer_avg: bool = True) -> DataFrame:
     """Customer names with the most positive reviews in the year before ``as_of``.
 
     Names are grouped as exact strings, so namesakes with different ids merge, as the
@@ -46,7 +52,7 @@ def top_positive_customers(facts: DataFrame, customers: DataFrame, reviews: Data
             .join(recent, "DateID"))
     grouped = rows.groupBy("FirstName", "LastName").agg(
         F.count("ReviewID").alias("PositiveFeedbackCount"),
-        truncated_avg("Rating").alias("AverageRating"))
+        _rating_avg(integer_avg).alias("AverageRating"))
     name = F.concat(F.col("FirstName"), F.lit(" "), F.col("LastName"))
     return (grouped.select(name.alias("CustomerName"), "PositiveFeedbackCount", "AverageRating",
                            "FirstName", "LastName")
@@ -74,12 +80,13 @@ def monthly_sentiment_by_product_category(facts: DataFrame, products: DataFrame,
             .orderBy("Year", "Month", "ProductCategory"))
 
 
-def rating_by_order_amount(facts: DataFrame, orders: DataFrame, min_feedback: int = 10) -> DataFrame:
+def rating_by_order_amount(facts: DataFrame, orders: DataFrame, min_feedback: int = 10,
+                           integer_avg: bool = True) -> DataFrame:
     """Truncated average rating per exact order amount with more than ``min_feedback`` rows."""
     rows = facts.select("FeedbackID", "OrderID", "Rating").join(
         orders.select("OrderID", "TotalAmount"), "OrderID")
     return (rows.groupBy("TotalAmount")
-            .agg(truncated_avg("Rating").alias("AverageRating"),
+            .agg(_rating_avg(integer_avg).alias("AverageRating"),
                  F.count("FeedbackID").alias("FeedbackCount"))
             .where(F.col("FeedbackCount") > min_feedback)
             .orderBy("TotalAmount"))
@@ -93,12 +100,12 @@ def age_group(age: str = "Age"):
             .otherwise("60+"))
 
 
-def rating_by_age_group(facts: DataFrame, customers: DataFrame) -> DataFrame:
+def rating_by_age_group(facts: DataFrame, customers: DataFrame, integer_avg: bool = True) -> DataFrame:
     """Truncated average rating and feedback count per customer age band, best first."""
     rows = facts.select("FeedbackID", "CustomerID", "Rating").join(
         customers.select("CustomerID", "Age"), "CustomerID")
     return (rows.groupBy(age_group().alias("AgeGroup"))
-            .agg(truncated_avg("Rating").alias("AverageRating"),
+            .agg(_rating_avg(integer_avg).alias("AverageRating"),
                  F.count("FeedbackID").alias("FeedbackCount"))
             .orderBy(F.col("AverageRating").desc(), "AgeGroup"))
 
@@ -117,21 +124,21 @@ def order_amount_by_sentiment(facts: DataFrame, orders: DataFrame, reviews: Data
             .orderBy(F.col("AverageOrderAmount").desc(), "Sentiment"))
 
 
-def rating_by_quarter(facts: DataFrame, dates: DataFrame) -> DataFrame:
+def rating_by_quarter(facts: DataFrame, dates: DataFrame, integer_avg: bool = True) -> DataFrame:
     """Seasonality: truncated average rating and feedback count per quarter, years pooled."""
     rows = facts.select("FeedbackID", "DateID", "Rating").join(
         dates.select("DateID", "Quarter"), "DateID")
     return (rows.groupBy("Quarter")
-            .agg(truncated_avg("Rating").alias("AverageRating"),
+            .agg(_rating_avg(integer_avg).alias("AverageRating"),
                  F.count("FeedbackID").alias("FeedbackCount"))
             .orderBy("Quarter"))
 
 
-def high_rated_products_report(facts: DataFrame, dates: DataFrame) -> DataFrame:
+def high_rated_products_report(facts: DataFrame, dates: DataFrame, integer_avg: bool = True) -> DataFrame:
     """The statement shipped under the title "products with consistently high ratings".
 
     Its text is the quarterly rating report again and touches no product, so the same
     result is returned; :func:`voxstar.operators.insights.consistently_high_rated_products`
     answers what the title asks.
     """
-    return rating_by_quarter(facts, dates)
+    return rating_by_quarter(facts, dates, integer_avg)
