@@ -41,12 +41,6 @@ def bad_flag(raw: Column, typed: Column) -> Column:
     return holds_value(raw) & typed.isNull()
 
 
-def bad_fields(raw_cols: dict[str, Column], typed_cols: dict[str, Column]) -> Column:
-    """Sorted names of the fields that held a value but could not be typed."""
-    return without_nulls([F.when(bad_flag(raw_cols[name], typed_cols[name]), F.lit(name))
-                          for name in TYPED_FIELDS])
-
-
 def typed_landing(landing: DataFrame, keep_text: bool = False) -> DataFrame:
     """Type every landed record (copies included) and add ``bad_fields``.
 

@@ -20,18 +20,6 @@ def raw_rows(accepted: DataFrame, table: str, only: Column | None = None) -> Dat
     return first_per_key(accepted, key, LANDING_ORDER, columns, only=only).select(*columns)
 
 
-def raw_feedback(accepted: DataFrame) -> DataFrame:
-    return raw_rows(accepted, "Feedback")
-
-
-def raw_customer(accepted: DataFrame) -> DataFrame:
-    return raw_rows(accepted, "Customer")
-
-
-def raw_category(accepted: DataFrame) -> DataFrame:
-    return raw_rows(accepted, "Category")
-
-
 def incremental_raw_rows(accepted: DataFrame, stored: DataFrame, table: str,
                          with_source: bool = False) -> DataFrame:
     """Rows a load of ``accepted`` adds to a stored raw table: new keys only, first row wins.
@@ -75,25 +63,6 @@ def skip_report(accepted: DataFrame) -> DataFrame:
     return out
 
 
-def incremental_skip_report(accepted: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
-    """Skipped records of one load: those whose key was stored by an earlier load, and
-    those whose key an earlier record of this load claimed."""
-    parts = []
-    for table, (key, _) in RAW_TABLES.items():
-        keyed = accepted.where(F.col(key).isNotNull())
-        winners = first_per_key(keyed, key, LANDING_ORDER, [], keep_order=True) \
-            .join(stored[table].select(key), key, "left_anti") \
-            .select(key, "src_file", "src_line")
-        candidates = keyed.select("src_file", "src_line", key).dropDuplicates(["src_file", "src_line", key])
-        skipped = candidates.join(winners, ["src_file", "src_line", key], "left_anti")
-        parts.append(skipped.select(F.lit(table).alias("table_name"), "src_file", "src_line",
-                                    F.col(key).cast("bigint").alias("key_value")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 def all_raw_rows(typed: DataFrame, only: Column | None = None) -> dict[str, DataFrame]:
     """All three raw tables from one pass over the typed records.
 
