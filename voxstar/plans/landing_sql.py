@@ -295,3 +295,36 @@ q AS (SELECT DISTINCT src_file, src_line, CAST(arrived_at AS DATE) AS arrival_da
       FROM judged WHERE len(reasons) > 0)
 SELECT arrival_date, reason, COUNT(*) AS records FROM q GROUP BY arrival_date, reason
 """
+
+FEEDBACK_CSV_READ_SQL = (
+    "SELECT src_file, row_number() OVER (PARTITION BY src_file ORDER BY src_line) AS record_no, "
+    + ", ".join(f"NULLIF({f}, '') AS {f}" for f in LANDING_FIELDS)
+    + " FROM (SELECT DISTINCT ON (src_file, src_line) * FROM feedback_landing)"
+)
+
+_WAREHOUSE_NAMES = [("CustomerDim", "customer_dim"), ("CategoryDim", "category_dim"), ("DateDim", "date_dim"),
+                    ("OrderDim", "order_dim"), ("ProductDim", "product_dim"), ("ReviewDim", "review_dim"),
+                    ("FeedbackFact", "feedback_fact")]
+
+_APPENDED = {
+    "customer_dim": CUSTOMER_DIM_LOAD_SQL, "category_dim": CATEGORY_DIM_LOAD_SQL, "date_dim": DATE_DIM_LOAD_SQL,
+    "order_dim": ORDER_DIM_LOAD_SQL, "product_dim": PRODUCT_DIM_LOAD_SQL, "review_dim": REVIEW_DIM_LOAD_SQL,
+    "feedback_fact": FEEDBACK_FACT_LOAD_SQL,
+}
+
+WAREHOUSE_CSV_EXPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{display}' AS table_name, COUNT(*) AS rows_written FROM {table}" for display, table in _WAREHOUSE_NAMES)
+
+WAREHOUSE_LOAD_SQL = " UNION ALL ".join(
+    f"SELECT '{display}' AS table_name, (SELECT COUNT(*) FROM ({_APPENDED[table]})) AS rows_appended"
+    for display, table in _WAREHOUSE_NAMES)
+
+FEEDBACK_ETL_RUN_SQL = (
+    f"SELECT 'RawFeedback' AS output_name, (SELECT COUNT(*) FROM ({RAW_FEEDBACK_LOAD_SQL})) AS rows "
+    f"UNION ALL SELECT 'RawCustomer', (SELECT COUNT(*) FROM ({RAW_CUSTOMER_LOAD_SQL})) "
+    f"UNION ALL SELECT 'RawCategory', (SELECT COUNT(*) FROM ({RAW_CATEGORY_LOAD_SQL})) "
+    + " ".join(f"UNION ALL SELECT '{display}', (SELECT COUNT(*) FROM {table}) + (SELECT COUNT(*) FROM ({_APPENDED[table]}))"
+               for display, table in _WAREHOUSE_NAMES)
+    + " UNION ALL SELECT 'predicted_sentiments', (SELECT COUNT(*) FROM review_dim) "
+    f"+ (SELECT COUNT(*) FROM ({_APPENDED['review_dim']}))"
+)
