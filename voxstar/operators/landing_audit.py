@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import LANDING_FIELDS, RAW_FEEDBACK_COLUMNS
-from .landing import TYPED_FIELDS, distinct_records, is_missing
+from .landing import TYPED_FIELDS, distinct_records, is_accepted, is_missing
 
 
 def _distinct_text_token(raw: Column) -> Column:
@@ -42,12 +42,18 @@ def field_profile(typed_with_text: DataFrame) -> DataFrame:
 CUSTOMER_ATTRIBUTES = ["FirstName", "LastName", "Email", "PhoneNumber", "Gender", "Age", "Location"]
 
 
-def customer_attribute_drift(accepted: DataFrame) -> DataFrame:
-    """(CustomerID, attribute) pairs whose landed records carry more than one value."""
-    values = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("value"))
+def customer_attribute_drift(typed: DataFrame) -> DataFrame:
+    """(CustomerID, attribute) pairs whose accepted landed records carry more than one value.
+
+    Acceptance is applied to the values (rejected records contribute NULL, which is
+    dropped after the explode) rather than as a row filter, so the typing projection
+    below is evaluated once.
+    """
+    ok = is_accepted() & F.col("CustomerID").isNotNull()
+    values = F.array(*[F.struct(F.lit(a).alias("attribute"),
+                                F.when(ok, F.col(a).cast("string")).alias("value"))
                        for a in CUSTOMER_ATTRIBUTES])
-    cells = (accepted.where(F.col("CustomerID").isNotNull())
-             .select("CustomerID", F.explode(values).alias("c"))
+    cells = (typed.select("CustomerID", F.explode(values).alias("c"))
              .select("CustomerID", "c.attribute", "c.value")
              .where(F.col("value").isNotNull()))
     return (cells.groupBy("CustomerID", "attribute")
@@ -55,16 +61,20 @@ def customer_attribute_drift(accepted: DataFrame) -> DataFrame:
             .where(F.col("n_values") > 1))
 
 
-def key_conflicts(accepted: DataFrame) -> DataFrame:
-    """FeedbackIDs landed in several records with different raw Feedback content."""
-    records = distinct_records(accepted.where(F.col("FeedbackID").isNotNull()))
-    version = F.sha2(F.to_json(F.struct(*[F.col(c) for c in RAW_FEEDBACK_COLUMNS])), 256)
-    keyed = records.select("FeedbackID", "arrived_at", "src_file", "src_line", version.alias("version"))
-    grouped = keyed.groupBy("FeedbackID").agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.count_distinct("version").alias("n_versions"),
-        F.min(F.struct("arrived_at", "src_file", "src_line")).alias("first"))
-    return grouped.where(F.col("n_versions") > 1).select(
+def key_conflicts(typed: DataFrame) -> DataFrame:
+    """FeedbackIDs landed in several accepted records with different raw Feedback content.
+
+    Copies of a record share (arrived_at, src_file, src_line) and content, so counting
+    distinct records and distinct versions per key needs no separate deduplication.
+    """
+    ok = is_accepted()
+    record = F.when(ok, F.struct("arrived_at", "src_file", "src_line"))
+    version = F.when(ok, F.sha2(F.to_json(F.struct(*[F.col(c) for c in RAW_FEEDBACK_COLUMNS])), 256))
+    grouped = typed.groupBy("FeedbackID").agg(
+        F.count_distinct(record).alias("n_records"),
+        F.count_distinct(version).alias("n_versions"),
+        F.min(record).alias("first"))
+    return grouped.where(F.col("FeedbackID").isNotNull() & (F.col("n_versions") > 1)).select(
         "FeedbackID", "n_records", "n_versions",
         F.col("first.src_file").alias("first_src_file"), F.col("first.src_line").alias("first_src_line"))
 
@@ -115,16 +125,18 @@ ENTITIES = [("customer", "CustomerID", "customer_dim"), ("product", "ProductID",
             ("order", "OrderID", "order_dim"), ("category", "CategoryID", "category_dim")]
 
 
-def new_entities(accepted: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def new_entities(typed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Per entity: distinct landed ids, those the warehouse lacks, and records carrying them.
 
-    One pass over the records: each record yields an (entity, id) pair per entity, which
-    is left-joined to the union of the four dimensions' keys tagged by entity.
+    One pass over the typed records: each accepted record yields an (entity, id) pair per
+    entity, left-joined to the union of the four dimensions' keys tagged by entity.
     """
-    records = distinct_records(accepted)
-    pairs = F.array(*[F.struct(F.lit(entity).alias("entity"), F.col(key).cast("bigint").alias("id"))
+    ok = is_accepted()
+    pairs = F.array(*[F.struct(F.lit(entity).alias("entity"),
+                               F.when(ok, F.col(key).cast("bigint")).alias("id"))
                       for entity, key, _ in ENTITIES])
-    landed = records.select(F.explode(pairs).alias("p")).select("p.*").where(F.col("id").isNotNull())
+    landed = typed.select("src_file", "src_line", F.explode(pairs).alias("p")) \
+        .select("src_file", "src_line", "p.entity", "p.id").where(F.col("id").isNotNull())
     known = None
     for entity, key, table in ENTITIES:
         keys = dims[table].select(F.lit(entity).alias("entity"), F.col(key).cast("bigint").alias("id"))
@@ -136,8 +148,8 @@ def new_entities(accepted: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     counts = rows.groupBy("entity").agg(
         F.count_distinct("id").alias("landed_ids"),
         F.count_distinct(F.when(new, F.col("id"))).alias("new_ids"),
-        F.count_if(new).alias("new_rows"))
-    everything = accepted.sparkSession.createDataFrame([(e,) for e, _, _ in ENTITIES], "entity string")
+        F.count_distinct(F.when(new, F.struct("src_file", "src_line"))).alias("new_rows"))
+    everything = typed.sparkSession.createDataFrame([(e,) for e, _, _ in ENTITIES], "entity string")
     return everything.join(counts, "entity", "left").select(
         "entity", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                     for c in ["landed_ids", "new_ids", "new_rows"]])

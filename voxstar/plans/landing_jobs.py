@@ -80,12 +80,12 @@ def landing_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_attribute_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers whose landed records disagree on an attribute."""
-    return landing_audit.customer_attribute_drift(accepted(spark, tables_dir))
+    return landing_audit.customer_attribute_drift(typed_records(spark, tables_dir))
 
 
 def landing_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """FeedbackIDs landed more than once with different content."""
-    return landing_audit.key_conflicts(accepted(spark, tables_dir))
+    return landing_audit.key_conflicts(typed_records(spark, tables_dir))
 
 
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def feedback_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_entities_in_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed customers, products, orders and topics the warehouse lacks."""
     dims = {table: read_table(spark, tables_dir, table) for _, _, table in landing_audit.ENTITIES}
-    return landing_audit.new_entities(accepted(spark, tables_dir), dims)
+    return landing_audit.new_entities(typed_records(spark, tables_dir), dims)
 
 
 def quarantine_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
