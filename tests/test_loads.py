@@ -38,8 +38,8 @@ def test_raw_load_resumes_after_a_stopped_run(spark, data_root, scratch):
     raw_root = os.path.join(scratch, "raw")
     first = etl.load_raw_run(spark, landing, raw_root, max_files=1)
     # A stopped second run: its partition was written, its files never committed.
-    landing.limit(5).select("src_file").write.mode("overwrite").parquet(
-        os.path.join(raw_root, "Feedback.parquet", f"run={first.run + 1}"))
+    landing.limit(5).select("src_file").write.parquet(
+        os.path.join(raw_root, "Feedback.parquet", f"run={first.run + 1}", "attempt=stopped"))
     etl.load_raw_layer(spark, landing, raw_root, files_per_run=2)
     stored = etl.read_raw_table(spark, raw_root, "Feedback")
     expected = landing_jobs.raw_feedback_load(spark, folder)
@@ -81,7 +81,7 @@ def test_csv_round_trip_keeps_every_value(spark, scratch):
     df = spark.createDataFrame(rows, "id bigint, a string, b string, c string, d date")
     path = os.path.join(scratch, "csv")
     assert write_csv(df, path) == 3
-    assert write_csv(df, path) == 3
+    assert write_csv(df, path, mode="overwrite") == 3
     back = read_csv(spark, path, df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
 
