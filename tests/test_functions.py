@@ -83,3 +83,20 @@ def test_truncated_and_true_average(spark):
     assert truncated == {1: 4, 3: None}
     true_mean = {r.Quarter: r.AverageRating for r in rating_by_quarter(facts, dates, integer_avg=False).collect()}
     assert abs(true_mean[1] - 14 / 3) < 1e-12 and true_mean[3] is None
+
+
+def test_reports_can_group_names_case_insensitively(spark):
+    import datetime as dt
+
+    from voxstar.operators.reports import top_positive_customers
+
+    facts = spark.createDataFrame([(1, 1, 1, 1, 5), (2, 2, 2, 1, 4), (3, 3, 3, 1, 4)],
+                                  "FeedbackID long, CustomerID long, ReviewID long, DateID long, Rating int")
+    customers = spark.createDataFrame([(1, "Ann", "Lee"), (2, "ANN", "Lee "), (3, "Bo", "Ray")],
+                                      "CustomerID long, FirstName string, LastName string")
+    reviews = spark.createDataFrame([(i, "positive") for i in (1, 2, 3)], "ReviewID long, Sentiment string")
+    dates = spark.createDataFrame([(1, dt.date(2025, 6, 1))], "DateID long, FeedbackDate date")
+    exact = top_positive_customers(facts, customers, reviews, dates).collect()
+    assert len(exact) == 3
+    merged = top_positive_customers(facts, customers, reviews, dates, collation="UTF8_LCASE_RTRIM").collect()
+    assert [(r.PositiveFeedbackCount, r.AverageRating) for r in merged] == [(2, 4), (1, 4)]

@@ -27,6 +27,12 @@ def _rating_avg(integer_avg: bool):
     return truncated_avg("Rating") if integer_avg else mean("Rating")
 
 
+def _key(name: str, collation: str | None):
+    """A grouping key, optionally compared under a collation such as ``UTF8_LCASE_RTRIM``
+    (case and trailing spaces ignored, as many SQL servers compare by default)."""
+    return F.collate(F.col(name), collation).alias(name) if collation else F.col(name)
+
+
 def _dates_from(dates: DataFrame, as_of, months_back: int) -> DataFrame:
     """date_dim rows whose date, at midnight, is at or after ``as_of`` minus whole months.
 
@@ -38,11 +44,12 @@ def _dates_from(dates: DataFrame, as_of, months_back: int) -> DataFrame:
 
 def top_positive_customers(facts: DataFrame, customers: DataFrame, reviews: DataFrame,
                            dates: DataFrame, as_of: dt.datetime | str = DEFAULT_AS_OF,
-                           top: int = 5, integer_avg: bool = True) -> DataFrame:
+                           top: int = 5, integer_avg: bool = True,
+                           collation: str | None = None) -> DataFrame:
     """Customer names with the most positive reviews in the year before ``as_of``.
 
-    Names are grouped as exact strings, so namesakes with different ids merge, as the
-    original report does. Ties go to the name in ascending order.
+    Names are grouped as exact strings (or under ``collation``), so namesakes with
+    different ids merge, as the original report does. Ties go to the name in ascending order.
     """
     positive = reviews.where(F.col("Sentiment") == "positive").select("ReviewID")
     recent = _dates_from(dates, as_of, 12).select("DateID")
@@ -50,9 +57,12 @@ def top_positive_customers(facts: DataFrame, customers: DataFrame, reviews: Data
             .join(customers.select("CustomerID", "FirstName", "LastName"), "CustomerID")
             .join(positive, "ReviewID")
             .join(recent, "DateID"))
-    grouped = rows.groupBy("FirstName", "LastName").agg(
+    grouped = rows.groupBy(_key("FirstName", collation), _key("LastName", collation)).agg(
         F.count("ReviewID").alias("PositiveFeedbackCount"),
         _rating_avg(integer_avg).alias("AverageRating"))
+    grouped = grouped.select(F.col("FirstName").cast("string").alias("FirstName"),
+                             F.col("LastName").cast("string").alias("LastName"),
+                             "PositiveFeedbackCount", "AverageRating")
     name = F.concat(F.col("FirstName"), F.lit(" "), F.col("LastName"))
     return (grouped.select(name.alias("CustomerName"), "PositiveFeedbackCount", "AverageRating",
                            "FirstName", "LastName")
@@ -65,7 +75,7 @@ def top_positive_customers(facts: DataFrame, customers: DataFrame, reviews: Data
 def monthly_sentiment_by_product_category(facts: DataFrame, products: DataFrame,
                                           reviews: DataFrame, dates: DataFrame,
                                           as_of: dt.datetime | str = DEFAULT_AS_OF,
-                                          months: int = 12) -> DataFrame:
+                                          months: int = 12, collation: str | None = None) -> DataFrame:
     """Positive, neutral and negative counts per month and product category since ``as_of``
     minus ``months`` (no upper bound)."""
     recent = _dates_from(dates, as_of, months).select("DateID", "Year", "Month")
@@ -73,10 +83,12 @@ def monthly_sentiment_by_product_category(facts: DataFrame, products: DataFrame,
             .join(recent, "DateID")
             .join(products.select("ProductID", "ProductCategory"), "ProductID")
             .join(reviews.select("ReviewID", "Sentiment"), "ReviewID"))
-    return (rows.groupBy("Year", "Month", "ProductCategory")
+    return (rows.groupBy("Year", "Month", _key("ProductCategory", collation))
             .agg(count_equal("Sentiment", "positive").alias("PositiveCount"),
                  count_equal("Sentiment", "neutral").alias("NeutralCount"),
                  count_equal("Sentiment", "negative").alias("NegativeCount"))
+            .select("Year", "Month", F.col("ProductCategory").cast("string").alias("ProductCategory"),
+                    "PositiveCount", "NeutralCount", "NegativeCount")
             .orderBy("Year", "Month", "ProductCategory"))
 
 
