@@ -4,8 +4,8 @@ Every report is a star join of FeedbackFact to one to three dimensions, a groupe
 aggregate and a sort. Joins carry no hints except where a side has a proven size bound;
 AQE picks broadcast or sort-merge from measured sizes and splits skewed partitions.
 Groups are aggregated map-side before any shuffle, so a hot customer or product never
-sends its raw rows to a single task. Literal values of the original statements (five
-customers, ten feedback rows, twelve months) are parameters with those defaults.
+sends its raw rows to a single task. The reports' fixed values (five customers, ten
+feedback rows, twelve months) are parameters with those defaults.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from ..functions.stats import count_equal, mean, truncated_avg
 
 
 def _rating_avg(integer_avg: bool):
-    """The original reports' truncated integer average, or the true mean when
+    """The standing reports' truncated integer average, or the true mean when
     ``integer_avg`` is off (truncation hides differences such as 3.1 against 3.9)."""
     return truncated_avg("Rating") if integer_avg else mean("Rating")
 
@@ -49,7 +49,7 @@ def top_positive_customers(facts: DataFrame, customers: DataFrame, reviews: Data
     """Customer names with the most positive reviews in the year before ``as_of``.
 
     Names are grouped as exact strings (or under ``collation``), so namesakes with
-    different ids merge, as the original report does. Ties go to the name in ascending order.
+    different ids merge into one row. Ties go to the name in ascending order.
     """
     positive = reviews.where(F.col("Sentiment") == "positive").select("ReviewID")
     recent = _dates_from(dates, as_of, 12).select("DateID")
@@ -125,7 +125,7 @@ def rating_by_age_group(facts: DataFrame, customers: DataFrame, integer_avg: boo
 def order_amount_by_sentiment(facts: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """Mean order amount (decimal, six places, half up) and feedback rows per sentiment.
 
-    An order with several feedback rows counts once per row, as in the original report.
+    An order with several feedback rows counts once per row.
     """
     rows = (facts.select("FeedbackID", "OrderID", "ReviewID")
             .join(orders.select("OrderID", "TotalAmount"), "OrderID")
