@@ -18,6 +18,7 @@ def _one_column(spark, values, expr):
 
 
 def test_integer_parsing(spark):
+    # Cell texts made up for this test, including deliberately malformed ones.
     values = ["42", " 42", "42.0", "42.000", "42.5", "-0", "-7", "+7", "4 2", "NA", "", None,
               "9223372036854775807", "9223372036854775808", " 42　", "0x10", "٤٢"]
     got = _one_column(spark, values, lambda c: parse.parse_integer(c, "bigint"))
@@ -55,6 +56,7 @@ def test_clamp_keeps_null(spark):
 
 
 def test_word_tokens(spark):
+    # Texts made up for this test, with clitics, punctuation and assorted white space.
     texts = ["I wouldn't recommend the Lamp X.", "The batteries are not well-made!", "It is.",
              "Prix: 3.5 € — très bien", "(hello) o'clock it's' 'ls tab\tline\r\nend", None, ""]
     got = _one_column(spark, texts, word_tokens)
@@ -90,6 +92,7 @@ def test_reports_can_group_names_case_insensitively(spark):
 
     from voxstar.operators.reports import top_positive_customers
 
+    # Customers and feedback made up for this test; two spell the same name differently.
     facts = spark.createDataFrame([(1, 1, 1, 1, 5), (2, 2, 2, 1, 4), (3, 3, 3, 1, 4)],
                                   "FeedbackID long, CustomerID long, ReviewID long, DateID long, Rating int")
     customers = spark.createDataFrame([(1, "Ann", "Lee"), (2, "ANN", "Lee "), (3, "Bo", "Ray")],

@@ -20,6 +20,7 @@ def _reviews(spark, texts, labels=None):
 
 
 def test_review_tokens_drop_stop_words_and_lemmatise(spark):
+    # Review texts made up for this test.
     reviews = _reviews(spark, ["I wouldn't recommend the Lamp X.", "The batteries are not well-made!",
                                "It is.", None])
     # A few function words, one padded and one upper-cased, as a stop list may hold them.
@@ -32,6 +33,7 @@ def test_review_tokens_drop_stop_words_and_lemmatise(spark):
 
 
 def test_review_tokens_join_path_matches_inline(spark):
+    # Review texts made up for this test.
     reviews = _reviews(spark, ["Batteries! and the batteries, boxes", "nothing here", None])
     stops = spark.createDataFrame([("the", "en"), ("and", "en")], "word string, lang string")
     lemmas = spark.createDataFrame([("batteries", "battery", "n"), ("boxes", "box", "n")],
@@ -118,6 +120,7 @@ def test_classifier_reaches_the_regularised_optimum(spark, data_root):
 
 
 def test_classifier_rejects_a_single_label(spark):
+    # Two made-up reviews that share one label.
     docs = spark.createDataFrame([(1, "good lamp", "positive"), (2, "great lamp", "positive")],
                                  "ReviewID bigint, processed_text string, Sentiment string")
     with pytest.raises(ValueError):
@@ -125,7 +128,7 @@ def test_classifier_rejects_a_single_label(spark):
 
 
 def test_heavy_hitters_against_exact_counts(spark):
-    # A skewed term stream: one very hot term, a few warm ones, a long tail.
+    # A skewed term stream made up for this test: one very hot term, a few warm ones, a long tail.
     words = ["hot"] * 3000 + [f"warm{i}" for i in range(20) for _ in range(100 - i)] + \
         [f"tail{i}" for i in range(4000)]
     df = spark.createDataFrame([(w,) for w in words], "term string").repartition(6)
