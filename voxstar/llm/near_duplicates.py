@@ -6,8 +6,9 @@ are candidates. Long prefixes find the closest texts; prefixes are shortened onl
 wanted recall at the threshold needs (:func:`shortest_prefix`).
 
 A prefix held by many texts is not expanded into all pairs. Its texts are compared with its
-first text; only texts which that leaves in different classes are compared with each other.
-Thus every candidate pair is either verified or already within one class.
+first text. Those which that leaves outside the main class of a prefix are then joined
+exactly: two similar sets share one of their rarest 5-grams (:func:`_share_rare_grams`), so even
+in a large family of copies a text meets only those it may resemble.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .tables import stored, text_key
@@ -83,15 +84,15 @@ def _signed(short: int):
 
 def _grams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([grams(t.as_py()).tobytes() for t in batch.column(1)], pa.binary())],
-                                         names=["node", "grams"])
+        found = [grams(t.as_py()).view(np.int32) for t in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], names=["node", "grams"])
 
 
 def _jaccard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
         for one, other in zip(batch.column(2), batch.column(3), strict=True):
-            one, other = np.frombuffer(one.as_py(), np.uint32), np.frombuffer(other.as_py(), np.uint32)
+            one, other = one.values.to_numpy(), other.values.to_numpy()
             total = len(one) + len(other)
             both = total - len(np.unique(np.concatenate([one, other]))) if min(len(one), len(other)) >= 0.5 * max(len(one), len(other)) else 0
             found.append(both / (total - both) if total else 1.0)
@@ -106,6 +107,29 @@ def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return rows.mapInArrow(_jaccard, "node long, other long, jaccard double").where(F.col("jaccard") >= threshold)
 
 
+def _share_rare_grams(some: DataFrame, all_: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of a node of ``some`` and one of ``all_``, in different components, that may be similar enough.
+
+    With their 5-grams in one order, two sets that have ``o`` of them in common share one among the
+    first ``size - o + 1`` of each. The order is by frequency, so few sets meet that are not similar.
+    ``all_`` has ``node``, ``component`` and ``grams``; ``some`` has ``node``.
+    """
+    spread = all_.select("node", "component", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
+    often = spread.groupBy("gram").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
+    place = Window.partitionBy("node").orderBy("often", "gram")
+    # Grams that only one set has come first in its order, but lead nowhere.
+    shared = spread.join(often, "gram")
+    ranked = shared.withColumn("rank", F.row_number().over(place))
+    alone = F.col("size") - F.count(F.lit(1)).over(Window.partitionBy("node"))
+    ranked = stored(ranked.withColumn("rank", F.col("rank") + alone).where(F.col("rank") <= F.col("size") - F.ceil(threshold * F.col("size")) + 1), "rare")
+    one = ranked.join(some, "node", "left_semi")
+    other = ranked.select("gram", *[F.col(c).alias(f"{c}_2") for c in ("node", "component", "size", "rank")])
+    common = F.ceil(threshold / (1 + threshold) * (F.col("size") + F.col("size_2")) - 1e-9)
+    meet = ((one["gram"] == other["gram"]) & (F.col("component") != F.col("component_2"))
+            & (F.col("rank") <= F.col("size") - common + 1) & (F.col("rank_2") <= F.col("size_2") - common + 1))
+    return one.join(other, meet).select(F.greatest("node", "node_2").alias("node"), F.least("node", "node_2").alias("other")).distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for all nodes of the links ``node``-``other``.
 
@@ -154,7 +178,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
     wanted = shared.select("node", "doc_id", "text_key").distinct()
     sets = stored(docs.select(F.col("doc_id").alias("_id"), text_key().alias("_key"), "text")
                   .join(wanted, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("text_key")))
-                  .select("node", "text").mapInArrow(_grams_of, "node long, grams binary"), "grams")
+                  .select("node", "text").mapInArrow(_grams_of, "node long, grams array<int>"), "grams")
     first = shared.where("node != leader").select("node", F.col("leader").alias("other")).distinct()
     links = stored(_similar(first, sets, threshold), "similar")
 
@@ -164,11 +188,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
     sizes = placed.groupBy("tree", "prefix", "component").agg(F.count(F.lit(1)).alias("n"))
     mixed = (sizes.groupBy("tree", "prefix").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("classes"))
              .where("classes > 1"))
-    placed = stored(placed.join(mixed.drop("classes"), ["tree", "prefix"]), "mixed")
-    apart = placed.where("component != main").select("tree", "prefix", F.col("node").alias("other"), F.col("component").alias("others"))
-    rest = (placed.join(apart, ["tree", "prefix"]).where("component != others")
-            .select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()
-            .join(first, ["node", "other"], "left_anti"))
+    placed = stored(placed.join(mixed.drop("classes"), ["tree", "prefix"]).groupBy("node", "component")
+                    .agg(F.max(F.col("component") != F.col("main")).alias("apart")), "mixed")
+    rest = (_share_rare_grams(placed.where("apart").select("node"), placed.join(sets, "node"), threshold)
+            .join(first.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")), ["node", "other"], "left_anti"))
     links = stored(links.union(_similar(rest, sets, threshold)).distinct(), "similar")
 
     degrees = (links.select(F.explode(F.array("node", "other")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links")))
