@@ -164,7 +164,8 @@ def in_order_with_next(docs: DataFrame, parts: int) -> DataFrame:
     """
     place = F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf")))
     rows = docs.select("doc_id", "text", place.alias("place"))
-    bounds = sorted({b for b in rows.where("doc_id is not null").approxQuantile("place", [k / parts for k in range(1, parts)], 0.2 / parts)})
+    shares = [k / parts for k in range(1, parts)] or [0.5]
+    bounds = sorted(set(rows.where("doc_id is not null").agg(F.percentile_approx("place", shares, 10 * parts)).first()[0] or ()))
     if bounds:
         rows = Bucketizer(splits=[float("-inf"), *bounds, float("inf")], inputCol="place", outputCol="range_no").transform(rows)
     else:

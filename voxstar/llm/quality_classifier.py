@@ -64,7 +64,7 @@ def train(docs: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> np.ndarray:
              .where(F.pmod(F.xxhash64("_id", "_key"), F.lit(1_000_000)) < int(share * 1_000_000))
              .join(chosen, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("text_key"))))
     found = texts.select("text", "p_good").repartition(1).mapInArrow(_fit_all, "weights array<float>").first()
-    return np.array(found["weights"], np.float32)
+    return np.array(found["weights"], np.float32) if found else np.zeros(BUCKETS + 1, np.float32)
 
 
 def score(docs: DataFrame, weights: np.ndarray, keep: list[str]) -> DataFrame:
