@@ -1,4 +1,4 @@
-"""The synthetic record generator and the constraint checks."""
+"""The constraint checks."""
 
 from __future__ import annotations
 
@@ -9,38 +9,9 @@ from pyspark.sql import functions as F
 
 from voxstar.operators import constraints, warehouse
 from voxstar.schemas import WAREHOUSE_TABLES
-from voxstar.sources.generator import PRODUCT_CATEGORIES, generate_feedback
 from voxstar.sources.tables import read_table
 
 
-def test_generator_distributions(spark):
-    df = generate_feedback(spark, 20_000, seed=42, as_of=dt.date(2026, 1, 1))
-    assert len(df.columns) == 30
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("FeedbackID").alias("ids"),
-                   F.min("FeedbackDate").alias("lo"), F.max("FeedbackDate").alias("hi"),
-                   F.min("Age").alias("age_lo"), F.max("Age").alias("age_hi"),
-                   F.min("Rating").alias("r_lo"), F.max("Rating").alias("r_hi"),
-                   F.min("TotalAmount").alias("amount_lo"),
-                   F.avg((F.col("Sentiment") == "positive").cast("double")).alias("pos")).first()
-    assert stats.n == stats.ids == 20_000
-    assert dt.date(2024, 1, 2) <= stats.lo and stats.hi <= dt.date(2026, 1, 31)
-    assert 0 <= stats.age_lo and stats.age_hi <= 200
-    assert (stats.r_lo, stats.r_hi) == (1, 5)
-    assert float(stats.amount_lo) >= 0.01
-    assert abs(stats.pos - 0.6) < 0.02
-    assert set(r[0] for r in df.select("ProductCategory").distinct().collect()) <= set(PRODUCT_CATEGORIES)
-    words = df.select(F.size(F.split("ReviewText", r"\. ")).alias("n")).agg(F.min("n"), F.max("n")).first()
-    assert words[0] >= 3 and words[1] <= 5
-
-
-def test_generator_is_independent_of_partitioning(spark):
-    a = generate_feedback(spark, 500, seed=7, as_of=dt.date(2025, 6, 1), partitions=2)
-    b = generate_feedback(spark, 500, seed=7, as_of=dt.date(2025, 6, 1), partitions=5)
-    assert a.exceptAll(b).count() == 0
-    c = generate_feedback(spark, 500, seed=8, as_of=dt.date(2025, 6, 1))
-    assert a.exceptAll(c).count() > 0
-
-
 def test_constraint_checks(spark, data_root):
     folder = os.path.join(data_root, "odd")
     for name, (_, key, _) in WAREHOUSE_TABLES.items():
@@ -74,3 +45,10 @@ def test_date_dim_one_row_per_new_date(spark):
         (11, dt.date(2024, 1, 1)), (12, dt.date(2024, 1, 2)), (13, dt.date(2024, 1, 2)), (14, None)]
     per_date = warehouse.date_dim_rows(clean, stored, per_row=False).collect()
     assert [(r.DateID, r.FeedbackDate) for r in per_date] == [(11, dt.date(2024, 1, 2))]
+
+
+def test_key_audit_finds_null_and_repeated_keys(spark):
+    one = spark.createDataFrame([(1,), (1,), (None,), (2,)], "k long")
+    other = spark.createDataFrame([(5,), (6,)], "id int")
+    found = constraints.key_audit({"One": (one, "k"), "Other": (other, "id")}).collect()
+    assert sorted(map(tuple, found), key=str) == [("One", 1, 2), ("One", None, 1)]

@@ -26,9 +26,10 @@ def test_no_python_row_evaluation(spark, data_root, name):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_python_only_in_arrow_batches(spark, data_root):
-    plan = _plan(text_jobs.approx_top_review_terms(spark, os.path.join(data_root, "sf0.001")))
-    assert "MapInArrow" in plan and "BatchEvalPython" not in plan
+def test_facts_are_counted_by_date_before_they_meet_the_dates(spark, data_root):
+    for job in (warehouse_jobs.rating_by_quarter, warehouse_jobs.weekly_rating_trend):
+        plan = _plan(job(spark, os.path.join(data_root, "sf0.001")))
+        assert plan.count("HashAggregate(keys=[DateID") == 2
 
 
 def test_report_cutoff_reaches_the_scan(spark, data_root):

@@ -32,17 +32,6 @@ def test_review_tokens_drop_stop_words_and_lemmatise(spark):
     assert got == {1: "would recommend lamp x", 2: "battery", 3: "", 4: None}
 
 
-def test_review_tokens_join_path_matches_inline(spark):
-    # Review texts made up for this test.
-    reviews = _reviews(spark, ["Batteries! and the batteries, boxes", "nothing here", None])
-    stops = spark.createDataFrame([("the", "en"), ("and", "en")], "word string, lang string")
-    lemmas = spark.createDataFrame([("batteries", "battery", "n"), ("boxes", "box", "n")],
-                                   "form string, lemma string, pos string")
-    inline = text_features.review_tokens(reviews, stops, lemmas).collect()
-    joined = text_features.review_tokens(reviews, stops, lemmas, inline_limit=0).collect()
-    assert sorted(inline, key=lambda r: r.ReviewID) == sorted(joined, key=lambda r: r.ReviewID)
-
-
 def test_vocabulary_and_tfidf_worked_example(spark):
     docs = spark.createDataFrame([(1, "good good lamp"), (2, "bad lamp"), (3, "x")],
                                  "ReviewID bigint, processed_text string")

@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 # Cell texts that mean "no value", besides NULL and the empty string.
 MISSING_TOKENS = ["NA", "N/A", "null", "NULL", "None", "NaN"]
-_MISSING_OR_EMPTY = MISSING_TOKENS + [""]
 
 # Unicode white space: tab, LF, VT, FF, CR, space, NEL, no-break space, ogham space mark,
 # the en quad to hair space range, line and paragraph separators, narrow no-break space,
@@ -27,7 +26,8 @@ _MONEY_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-_MISSING_TEXT = "^(" + "|".join(t.replace("/", "/") for t in MISSING_TOKENS) + ")?$"
+# \z and not $, which would also match before a final line break.
+_MISSING_TEXT = "^(" + "|".join(MISSING_TOKENS) + r")?\z"
 
 
 def is_missing(c: Column) -> Column:

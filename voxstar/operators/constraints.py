@@ -6,6 +6,8 @@ the offending rows instead of rejecting a write.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,17 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
         .where((F.col("rows") > 1) | F.col(key).isNull())
 
 
+def key_audit(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """NULL and repeated keys of several tables, given as name: (table, key column).
+
+    One row per table and offending key: table_name, key_value (NULL is one group), n_rows.
+    """
+    parts = [df.groupBy(F.col(key).cast("bigint").alias("key_value")).agg(F.count(F.lit(1)).alias("n_rows"))
+             .where((F.col("n_rows") > 1) | F.col("key_value").isNull())
+             .select(F.lit(name).alias("table_name"), "key_value", "n_rows") for name, (df, key) in tables.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def foreign_key_violations(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """Child rows whose non-NULL ``fk`` matches no parent ``pk`` (NULL passes)."""
     keys = parent.select(F.col(pk).alias(fk)).where(F.col(fk).isNotNull())

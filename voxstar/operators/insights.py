@@ -27,11 +27,14 @@ def consistently_high_rated_products(facts: DataFrame, products: DataFrame,
     stats = (rated.groupBy("ProductID")
              .agg(F.first("ProductName").alias("ProductName"),
                   F.first("ProductCategory").alias("ProductCategory"),
-                  F.count("Rating").alias("rating_count"),
-                  mean("Rating").alias("avg_rating"),
-                  F.stddev_samp(F.col("Rating").cast("double")).alias("rating_stddev"),
+                  F.count("Rating").alias("rating_count"), F.sum("Rating").alias("_sum"),
+                  F.sum(F.col("Rating").cast("bigint") * F.col("Rating")).alias("_squares"),
                   (F.count_if(F.col("Rating") >= 4) / F.count("Rating")).alias("high_share"))
              .where(F.col("rating_count") >= min_ratings))
+    # Exact integer sums: products with equal ratings get equal figures, so ties are ties.
+    n = F.col("rating_count")
+    variance = F.try_divide(n * F.col("_squares") - F.col("_sum") * F.col("_sum"), n * (n - 1))
+    stats = stats.withColumn("avg_rating", F.col("_sum") / n).withColumn("rating_stddev", F.sqrt(variance))
     order = [F.col("avg_rating").desc(), F.col("rating_stddev").asc_nulls_first(),
              F.col("ProductID").asc()]
     ranked = consecutive_ids(stats, order, 1, "rank")
@@ -125,10 +128,10 @@ def weekly_rating_trend(facts: DataFrame, dates: DataFrame, span: int = 4) -> Da
     The window runs over one row per (Year, Week), a calendar-bounded set. Weeks with a
     NULL Year or Week sort after all dated weeks.
     """
-    rows = facts.select("DateID", "Rating").join(dates.select("DateID", "Year", "Week"), "DateID")
-    weekly = rows.groupBy("Year", "Week").agg(
-        F.count(F.lit(1)).alias("feedback_count"), F.sum("Rating").alias("_sum"),
-        F.count("Rating").alias("_n"))
+    per_date = facts.groupBy("DateID").agg(
+        F.count(F.lit(1)).alias("facts"), F.sum("Rating").alias("ratings"), F.count("Rating").alias("rated"))
+    weekly = per_date.join(dates.select("DateID", "Year", "Week"), "DateID").groupBy("Year", "Week").agg(
+        F.sum("facts").alias("feedback_count"), F.sum("ratings").alias("_sum"), F.sum("rated").alias("_n"))
     trailing = Window.orderBy(F.col("Year").asc_nulls_last(), F.col("Week").asc_nulls_last()) \
         .rowsBetween(-(span - 1), 0)
     moving_n = F.sum("_n").over(trailing)
@@ -175,7 +178,7 @@ def customer_feedback_gaps(facts: DataFrame, dates: DataFrame) -> DataFrame:
     span = F.datediff(F.max("FeedbackDate"), F.min("FeedbackDate"))
     return (gaps.groupBy("CustomerID")
             .agg((facts_n - 1).cast("bigint").alias("n_gaps"),
-                 (span / (facts_n - 1)).alias("avg_gap_days"),
+                 F.try_divide(span, facts_n - 1).alias("avg_gap_days"),
                  F.coalesce(F.max("gap"), F.lit(0)).cast("int").alias("max_gap_days"),
                  facts_n.alias("_facts"))
             .where(F.col("_facts") >= 2)

@@ -14,13 +14,6 @@ from ..schemas import LANDING_FIELDS, RAW_FEEDBACK_COLUMNS
 from .landing import TYPED_FIELDS, distinct_records, is_accepted, is_missing
 
 
-def _distinct_text_token(raw: Column) -> Column:
-    """A compact stand-in for a text in distinct counts: short texts as they are, long ones
-    by their SHA-256 digest (prefixes keep the two kinds apart)."""
-    return F.when(F.length(raw) <= 64, F.concat(F.lit("v:"), raw)) \
-        .otherwise(F.concat(F.lit("h:"), F.sha2(raw, 256)))
-
-
 def field_profile(typed_with_text: DataFrame) -> DataFrame:
     """Per landed field: rows, missing cells, untypeable cells and distinct raw texts.
 
@@ -36,7 +29,7 @@ def field_profile(typed_with_text: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_if(missing).alias("missing"),
         F.count_if(F.col("bad")).alias("bad"),
-        F.count_distinct(F.when(~missing, _distinct_text_token(F.col("raw")))).alias("distinct_values"))
+        F.count_distinct(F.when(~missing, F.unhex(F.sha2(F.col("raw"), 256)))).alias("distinct_values"))
 
 
 CUSTOMER_ATTRIBUTES = ["FirstName", "LastName", "Email", "PhoneNumber", "Gender", "Age", "Location"]

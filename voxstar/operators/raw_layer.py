@@ -66,8 +66,8 @@ def skip_report(accepted: DataFrame) -> DataFrame:
 def all_raw_rows(typed: DataFrame, only: Column | None = None) -> dict[str, DataFrame]:
     """All three raw tables from one pass over the typed records.
 
-    Each record becomes one (table, key) candidate per raw table carrying the same
-    payload; a single first-row-wins aggregate over (table, key) keeps the first accepted
+    Each record becomes one (table, key) candidate per raw table that carries only that
+    table's columns (the others are NULL); a single first-row-wins aggregate over (table, key) keeps the first accepted
     candidate, and the result is split by table. Three consumers of the split share one
     scan, one typing pass and one shuffle (Spark reuses the identical exchange).
     """
@@ -78,7 +78,9 @@ def all_raw_rows(typed: DataFrame, only: Column | None = None) -> dict[str, Data
     keep = F.lit(True) if only is None else only
     exploded = typed.select(F.explode(candidates).alias("_c"), keep.alias("_keep"),
                             *LANDING_ORDER, *payload_cols) \
-        .select("_c._table", "_c._key", "_keep", *LANDING_ORDER, *payload_cols)
+        .select("_c._table", "_c._key", "_keep", *LANDING_ORDER, *[
+            F.when(F.col("_c._table").isin([t for t, (_, cols) in RAW_TABLES.items() if c in cols]), F.col(c)).alias(c)
+            for c in payload_cols])
     # The table name also rides inside the struct: splitting on it (rather than on the
     # grouping column, which Catalyst would push below the aggregate) keeps the three
     # branches identical, so their shuffle is computed once and reused.

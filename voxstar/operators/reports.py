@@ -138,11 +138,13 @@ def order_amount_by_sentiment(facts: DataFrame, orders: DataFrame, reviews: Data
 
 def rating_by_quarter(facts: DataFrame, dates: DataFrame, integer_avg: bool = True) -> DataFrame:
     """Seasonality: truncated average rating and feedback count per quarter, years pooled."""
-    rows = facts.select("FeedbackID", "DateID", "Rating").join(
-        dates.select("DateID", "Quarter"), "DateID")
-    return (rows.groupBy("Quarter")
-            .agg(_rating_avg(integer_avg).alias("AverageRating"),
-                 F.count("FeedbackID").alias("FeedbackCount"))
+    # One row per DateID meets the dates, not every fact.
+    per_date = facts.groupBy("DateID").agg(F.sum("Rating").alias("ratings"), F.count("Rating").alias("rated"),
+                                           F.count("FeedbackID").alias("facts"))
+    average = F.try_divide(F.sum("ratings"), F.sum("rated"))
+    return (per_date.join(dates.select("DateID", "Quarter"), "DateID").groupBy("Quarter")
+            .agg((average.cast("int") if integer_avg else average).alias("AverageRating"),
+                 F.sum("facts").alias("FeedbackCount"))
             .orderBy("Quarter"))
 
 

@@ -1,89 +1,44 @@
-"""Approximate aggregates: distinct counts, quantiles and heavy hitters.
+"""Approximate aggregates: distinct counts, quantiles and frequent terms.
 
-Distinct counts use Spark's HyperLogLog++ and quantiles its Greenwald-Khanna based
-``percentile_approx``; both are mergeable partial aggregates, so each map task sends a
-fixed-size sketch per group.
-
-Frequent terms use Misra-Gries summaries, which are mergeable (Agarwal et al.,
-"Mergeable Summaries", PODS 2012): every partition keeps at most ``capacity`` counters,
-so the shuffle carries at most ``capacity`` rows per partition however many distinct
-terms there are. A summary undercounts a term by at most N_p / (capacity + 1) in a
-partition of N_p terms, so the merged estimate is below the true count by at most
-T / (capacity + 1) over T terms.
+All of them are Spark's own mergeable sketches, so each map task sends a summary of fixed
+size per group however many values it has read.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_by(df: DataFrame, group_cols: list[str], col: str, name: str,
-                       relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-NULL values of ``col`` and the exact row count per group."""
-    return df.groupBy(*group_cols).agg(
-        F.approx_count_distinct(col, relative_sd).alias(name),
-        F.count(F.lit(1)).alias("feedback_count"))
+def approx_distinct_by_date(facts: DataFrame, dates: DataFrame, group_cols: list[str], col: str, name: str,
+                            log_k: int = 14) -> DataFrame:
+    """Estimated distinct non-NULL values of ``col`` and the exact row count per calendar group.
+
+    A sketch is built per DateID and merged per group, so only one row per DateID is joined
+    to ``dates``. The relative error is about 1 / sqrt(2 ** log_k).
+    """
+    per_date = facts.groupBy("DateID").agg(F.hll_sketch_agg(col, log_k).alias("sketch"), F.count(F.lit(1)).alias("n"))
+    return (per_date.join(dates.select("DateID", *group_cols), "DateID").groupBy(*group_cols)
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias(name), F.sum("n").alias("feedback_count")))
 
 
 def approx_quantiles_by(df: DataFrame, group_col: str, col: str,
                         quantiles: tuple[float, ...] = (0.5, 0.9, 0.99),
                         accuracy: int = 10000) -> DataFrame:
     """Exact count and approximate quantiles (values of the group; rank error about
-    n / accuracy) of the non-NULL values of ``col`` per group."""
-    values = df.where(F.col(col).isNotNull())
-    per_group = values.groupBy(group_col).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(col, list(quantiles), accuracy).alias("_q"))
-    names = [f"p{int(round(q * 100))}" for q in quantiles]
-    out = per_group.select(group_col, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-    # Groups whose values are all NULL: n = 0 and NULL quantiles.
-    empty = df.select(group_col).distinct().join(per_group.select(group_col), group_col, "left_anti") \
-        .select(group_col, F.lit(0).cast("bigint").alias("n"),
-                *[F.lit(None).cast(df.schema[col].dataType).alias(n) for n in names])
-    return out.unionByName(empty)
+    n / accuracy) of the non-NULL values of ``col`` per group; 0 and NULL where all are NULL."""
+    found = df.groupBy(group_col).agg(F.count(col).alias("n"), F.percentile_approx(col, list(quantiles), accuracy).alias("_q"))
+    return found.select(group_col, "n", *[F.col("_q")[i].alias(f"p{round(q * 100)}") for i, q in enumerate(quantiles)])
 
 
 def heavy_hitters(terms: DataFrame, k: int = 100, epsilon: float = 0.001) -> DataFrame:
     """Approximate top-``k`` values of the single string column of ``terms``.
 
-    Each estimate is within ``epsilon`` times the total below the true count; the capacity
-    is chosen so that the top-k set obeys the same bound.
+    Enough items are tracked to keep each estimate within ``epsilon`` times the total.
     """
-    capacity = max(int(math.ceil(2.0 / epsilon)), 2 * k)
-
-    # Defined here so that it travels to the Python workers by value.
-    def summarise(batches):
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            column = batch.column(0)
-            total += len(column) - column.null_count
-            if len(column) == column.null_count:
-                continue
-            vc = pc.value_counts(column.drop_null())
-            batch_counts = pd.Series(vc.field("counts").to_numpy(zero_copy_only=False).astype("int64"),
-                                     index=vc.field("values").to_pylist())
-            counts = counts.add(batch_counts, fill_value=0).astype("int64")
-            if len(counts) > capacity:
-                # Misra-Gries step: take the (capacity+1)-th largest count off every counter.
-                threshold = counts.nlargest(capacity + 1).iloc[-1]
-                counts = counts - threshold
-                counts = counts[counts > 0]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(counts.index) + [None], pa.string()),
-             pa.array(list(counts.to_numpy()) + [total], pa.int64())], names=["term", "n"])
-
     column = terms.columns[0]
-    summaries = terms.select(F.col(column).cast("string").alias("term")).mapInArrow(
-        summarise, "term string, n long")
-    merged = summaries.groupBy("term").agg(F.sum("n").alias("approx_count"))
-    return (merged.where(F.col("term").isNotNull())
-            .orderBy(F.col("approx_count").desc(), F.col("term").asc())
-            .limit(k)
-            .select("term", F.col("approx_count").cast("bigint")))
+    tracked = max(math.ceil(8 / epsilon), 2 * k)
+    top = terms.where(F.col(column).isNotNull()).agg(F.expr(f"approx_top_k(`{column}`, {k}, {tracked})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(F.col("t.item").alias("term"), F.col("t.count").alias("approx_count"))

@@ -11,23 +11,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import classifier, metrics, text_features
-from ..session import checkpoint_root
+from ..session import checkpoint_root, work_root
+from ..sources.csv_files import write_csv
 from ..sources.tables import read_table
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """review_dim rows with their processed_text."""
-    reviews = read_table(spark, tables_dir, "review_dim", spread_rows=True)
+    reviews = read_table(spark, tables_dir, "review_dim")
     tokens = text_features.review_tokens(reviews, read_table(spark, tables_dir, "stop_words"),
                                          read_table(spark, tables_dir, "lemma_forms"))
     return reviews.join(tokens, "ReviewID")
 
 
+def fixed_split(docs: DataFrame) -> DataFrame:
+    """Add is_test: reviews whose ReviewID is divisible by five."""
+    return docs.withColumn("is_test", F.coalesce(F.pmod("ReviewID", F.lit(5)) == 0, F.lit(False)))
+
+
 def _with_fixed_split(spark: SparkSession, tables_dir: str, reused: bool = False) -> DataFrame:
     """Reviews with processed_text and is_test. When several steps read them, the
     tokenised reviews are checkpointed once to the shared checkpoint folder instead of
     being tokenised again by every step."""
-    docs = documents(spark, tables_dir).withColumn("is_test", F.pmod("ReviewID", F.lit(5)) == 0)
+    docs = fixed_split(documents(spark, tables_dir))
     if reused:
         checkpoint_root(spark)
         docs = docs.checkpoint(eager=True)
@@ -36,7 +42,7 @@ def _with_fixed_split(spark: SparkSession, tables_dir: str, reused: bool = False
 
 def review_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """processed_text per review: word tokens, no stop words, nouns lemmatised."""
-    reviews = read_table(spark, tables_dir, "review_dim", spread_rows=True)
+    reviews = read_table(spark, tables_dir, "review_dim")
     return text_features.review_tokens(reviews, read_table(spark, tables_dir, "stop_words"),
                                        read_table(spark, tables_dir, "lemma_forms"))
 
@@ -65,16 +71,37 @@ def _trained(spark: SparkSession, tables_dir: str):
     return docs, model
 
 
-def sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted sentiment, as label and number, for every review."""
-    docs, model = _trained(spark, tables_dir)
-    return classifier.predictions(model, docs)
+def _pairs(model: classifier.SentimentModel, docs: DataFrame) -> DataFrame:
+    scored = model.predict(docs.where(F.col("is_test") & F.col("Sentiment").isNotNull()))
+    return scored.select(F.col("Sentiment").alias("truth"), F.col("Predicted_Sentiment").alias("predicted"))
+
+
+def train_and_export(docs: DataFrame, root: str) -> tuple[DataFrame, int]:
+    """Train on the rows of ``docs`` that are not ``is_test``, predict all, and write the outcome.
+
+    Under ``root``: ``predicted_sentiments`` with the five prediction columns, and the test rows'
+    ``confusion_matrix`` and ``classification_report``, all as CSV. Returns the predictions and
+    how many were written.
+    """
+    model = classifier.fit_sentiment_model(docs.where(~F.col("is_test")))
+    predicted = classifier.predictions(model, docs)
+    written = write_csv(predicted, f"{root}/predicted_sentiments")
+    matrix = metrics.confusion_matrix(_pairs(model, docs))
+    write_csv(matrix, f"{root}/confusion_matrix")
+    write_csv(metrics.classification_report(matrix), f"{root}/classification_report")
+    return predicted, written
+
+
+def sentiment_classifier(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Predicted sentiment, as label and number, for every review; also written to ``root``
+    with the test-set report (by default a fresh folder on the checkpoint storage)."""
+    docs = _with_fixed_split(spark, tables_dir, reused=True)
+    return train_and_export(docs, root or work_root(spark, "sentiment"))[0]
 
 
 def _test_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, model = _trained(spark, tables_dir)
-    scored = model.predict(docs.where(F.col("is_test") & F.col("Sentiment").isNotNull()))
-    return scored.select(F.col("Sentiment").alias("truth"), F.col("Predicted_Sentiment").alias("predicted"))
+    return _pairs(model, docs)
 
 
 def sentiment_test_report(spark: SparkSession, tables_dir: str) -> DataFrame:

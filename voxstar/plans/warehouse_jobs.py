@@ -217,9 +217,8 @@ def approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) ->
     from ..operators import sketches
 
     t = warehouse_tables(spark, tables_dir)
-    rows = t["feedback_fact"].select("DateID", "CustomerID").join(
-        t["date_dim"].select("DateID", "Year", "Month"), "DateID")
-    return sketches.approx_distinct_by(rows, ["Year", "Month"], "CustomerID", "approx_customers")
+    return sketches.approx_distinct_by_date(t["feedback_fact"], t["date_dim"], ["Year", "Month"],
+                                            "CustomerID", "approx_customers")
 
 
 def approx_order_amount_quantiles_by_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Session helpers: a tuned SparkSession for local runs and the shared work folder.
 
 Jobs that must cut lineage or write intermediate tables use the folder the cluster
-names in ``spark.checkpoint.dir``. Only when that setting is missing (a laptop or a
-test) does :func:`work_root` create a private folder and register it.
+names in ``spark.checkpoint.dir``. Only when that setting is missing in a local session
+(a laptop or a test) does :func:`work_root` create a private folder and register it.
 """
 
 from __future__ import annotations
@@ -51,6 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="voxstar-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)

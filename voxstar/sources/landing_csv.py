@@ -33,6 +33,7 @@ def _parse_files(fields: list[str]):
     """mapInArrow function: (path, text) batches to one row per CSV record."""
 
     def parse(batches):
+        csv.field_size_limit(2**31 - 1)  # the module's own limit is far below a long review
         for batch in batches:
             paths = batch.column(0).to_pylist()
             texts = batch.column(1).to_pylist()
@@ -43,9 +44,7 @@ def _parse_files(fields: list[str]):
                 if header is None:
                     continue
                 positions = {name: i for i, name in enumerate(header)}
-                for number, record in enumerate(reader, start=1):
-                    if record == []:
-                        continue
+                for number, record in enumerate(filter(None, reader), start=1):
                     bad = len(record) != len(header)
                     out["src_file"].append(path)
                     out["record_no"].append(number)

@@ -17,32 +17,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that has fewer partitions than the session has cores.
-
-    Typing a landed record is CPU-heavy, and a small input stored in a few row groups
-    would otherwise keep most cores idle. Inputs that already have enough partitions
-    (every input at cluster scale) are returned unchanged, with no shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input's own layout.
-        return df
-    return df.repartition(cores) if partitions < cores else df
-
-
-def read_table(spark: SparkSession, folder: str, name: str, spread_rows: bool = False) -> DataFrame:
-    """A table of the folder; ``spread_rows`` spreads a small table over all cores (see
-    :func:`spread`) before CPU-heavy work such as text processing."""
-    df = spark.read.parquet(table_path(folder, name))
-    return spread(df) if spread_rows else df
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder."""
+    return spark.read.parquet(table_path(folder, name))
 
 
 def read_landing(spark: SparkSession, folder: str, name: str = "feedback_landing") -> DataFrame:
     """Landed records with their provenance columns typed as the landing layout declares."""
-    df = spread(read_table(spark, folder, name))
+    df = read_table(spark, folder, name)
     present = set(df.columns)
     cols = [F.col("src_file"), F.col("src_line").cast("bigint").alias("src_line"),
             F.col("arrived_at").cast("timestamp_ntz").alias("arrived_at")]
