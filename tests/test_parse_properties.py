@@ -36,8 +36,8 @@ def python_money(text):
     t = text.strip(SPACE)
     if not MONEY_RE.fullmatch(t):
         return None
-    value = decimal.Decimal(t).quantize(decimal.Decimal("0.01"))
-    return value if abs(value) < decimal.Decimal("100000000") else None
+    value = decimal.Decimal(t)
+    return value.quantize(decimal.Decimal("0.01")) if abs(value) < decimal.Decimal("100000000") else None
 
 
 def python_date(text):
