@@ -5,8 +5,8 @@ orders the texts by a signature of :data:`DEPTH` minimum hashes; texts with a co
 are candidates. Long prefixes find the closest texts; prefixes are shortened only as far as the
 wanted recall at the threshold needs (:func:`shortest_prefix`).
 
-A prefix held by many texts is not expanded into all pairs. Its texts are compared with its
-first text. Those which that leaves outside the main class of a prefix are then joined
+A prefix held by many texts is not expanded into all pairs. Its texts are compared with
+the most central one. Those which that leaves outside the main class of a prefix are then joined
 exactly: two similar sets share one of their rarest 5-grams (:func:`_share_rare_grams`), so even
 in a large family of copies a text meets only those it may resemble.
 """
@@ -171,9 +171,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
                     .mapInArrow(_signed(short), "doc_id long, text_key long, node long, prefixes array<long>"), "signed")
     texts = signed.groupBy("node").agg(F.first(F.struct("doc_id", "text_key", "prefixes")).alias("t")).select("node", "t.*")
     entries = stored(texts.select("node", "doc_id", "text_key", F.posexplode("prefixes").alias("tree", "prefix")), "prefixes")
-    leaders = (entries.groupBy("tree", "prefix").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-               .where("leader != last").drop("last"))
-    shared = stored(entries.join(leaders, ["tree", "prefix"]), "shared")
+    # A prefix is led by the text that meets most others over all trees: the original of its copies.
+    crowded = stored(entries.join(entries.groupBy("tree", "prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), ["tree", "prefix"]), "crowded")
+    meetings = crowded.groupBy("node").agg(F.sum("n").alias("meetings"))
+    leaders = (crowded.join(meetings, "node").groupBy("tree", "prefix").agg(F.max(F.struct("meetings", "node")).alias("most"))
+               .select("tree", "prefix", F.col("most.node").alias("leader")))
+    shared = stored(crowded.drop("n").join(leaders, ["tree", "prefix"]), "shared")
 
     wanted = shared.select("node", "doc_id", "text_key").distinct()
     sets = stored(docs.select(F.col("doc_id").alias("_id"), text_key().alias("_key"), "text")
