@@ -6,13 +6,11 @@ trains a TF-IDF sentiment classifier with Spark ML and exports the results.
 
 Every operator is a DataFrame-in, DataFrame-out function, so Catalyst sees whole
 plans: filters reach the Parquet scans and aggregations run map-side before their
-shuffle. Python runs inside tasks only for the heavy-hitter sketch and the per-file CSV
-parser, both on Arrow batches.
+shuffle. Where Python runs inside tasks, it works on Arrow batches.
 
 Layout:
 
-* ``sources``   readers and writers: tables, landed CSV files, CSV exports, JDBC, and the
-  synthetic feedback generator.
+* ``sources``   readers and writers: tables, landed CSV files, CSV exports and JDBC.
 * ``functions`` column expressions: text-to-type parsing, calendar parts, text tokens.
 * ``operators`` the data work: landing checks, first-wins loads, cleaning, the
   warehouse loads, reports, profiling, text features, the classifier, sketches.
