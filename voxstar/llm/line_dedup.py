@@ -13,7 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .tables import WHITE_SPACE, text_key
+from .tables import WHITE_SPACE, stored, text_key
 
 WORD_BITS = 64
 #: A line that very many documents hold is dealt out to so many groups.
@@ -48,6 +48,8 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Dat
              .where(F.char_length("key") >= min_chars)
              .select(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"),
                      F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)).cast("int").alias("slice"), "doc_id", "text_key", "line_no"))
+    # Hashed once: finding the ranges, dealing out and marking all read the lines.
+    lines = stored(lines, "lines")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = lines.repartitionByRange(parts, "h1", "h2", "slice")
 
