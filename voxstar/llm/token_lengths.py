@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .tables import stored
+
 BLOCK = 4096
 
 
@@ -24,6 +26,7 @@ def length_histogram(lengths: DataFrame, length: str = "n_tokens") -> DataFrame:
     counts = (lengths.where(F.col(length).isNotNull()).groupBy(F.col(length).cast("long").alias("n_tokens"))
               .agg(F.count(F.lit(1)).alias("n_docs"))
               .withColumn("tokens", F.col("n_tokens") * F.col("n_docs")).withColumn("block", F.expr(f"n_tokens div {BLOCK}")))
+    counts = stored(counts, "lengths")  # read twice below, while the texts behind it are encoded once
     # Lengths are summed within blocks, then over the blocks: no single task sorts all lengths.
     whole = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     total = Window.partitionBy()
