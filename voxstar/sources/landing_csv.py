@@ -1,82 +1,28 @@
 """Reading folders of landed feedback CSV files.
 
 Each landed file has a header row and standard quoting (fields holding commas, quotes or
-line breaks are quoted, inner quotes doubled). Files may order their columns
-differently or lack some, so columns are matched by each file's own header name.
-
-A CSV file cannot be split at an arbitrary byte once quoted fields may hold line
-breaks, so a file is the unit of work: Spark lists and distributes the files, reads
-each one whole, and a task parses its files with Python's csv module. Records keep
-their position in the file (``record_no``, counting records rather than physical
-lines). Records whose field count differs from the header are set aside with a reason
-instead of being silently padded or cut.
+line breaks are quoted, inner quotes doubled). Files may order their columns differently or
+lack some, so columns are matched by each file's own header. Files with the same header are
+read together by Spark's CSV reader.
+
+A file whose quoted fields may hold line breaks is read by one task. The parsed records
+are therefore written once to the session's shared work folder, from where later steps
+read them in parallel.
 """
 
 from __future__ import annotations
 
 import csv
-import io
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import LANDING_FIELDS
+from ..session import work_root
 
-PARSED_SCHEMA = (
-    "src_file string, record_no bigint, problem string, n_fields int, "
-    + ", ".join(f"{f} string" for f in LANDING_FIELDS)
-)
-
-
-def _parse_files(fields: list[str]):
-    """mapInArrow function: (path, text) batches to one row per CSV record."""
-
-    def parse(batches):
-        csv.field_size_limit(2**31 - 1)  # the module's own limit is far below a long review
-        for batch in batches:
-            paths = batch.column(0).to_pylist()
-            texts = batch.column(1).to_pylist()
-            out = {name: [] for name in ["src_file", "record_no", "problem", "n_fields"] + fields}
-            for path, text in zip(paths, texts):
-                reader = csv.reader(io.StringIO(text or "", newline=""), strict=False)
-                header = next(reader, None)
-                if header is None:
-                    continue
-                positions = {name: i for i, name in enumerate(header)}
-                for number, record in enumerate(filter(None, reader), start=1):
-                    bad = len(record) != len(header)
-                    out["src_file"].append(path)
-                    out["record_no"].append(number)
-                    out["problem"].append(
-                        f"expected {len(header)} fields, found {len(record)}" if bad else None)
-                    out["n_fields"].append(len(record))
-                    for name in fields:
-                        i = positions.get(name)
-                        value = record[i] if (i is not None and not bad and i < len(record)) else None
-                        out[name].append(value if value != "" else None)
-            yield pa.RecordBatch.from_pydict(out, schema=pa.schema(
-                [("src_file", pa.string()), ("record_no", pa.int64()), ("problem", pa.string()),
-                 ("n_fields", pa.int32())] + [(f, pa.string()) for f in fields]))
-
-    return parse
-
-
-def parse_landed_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of every CSV file under ``folder``, with ``problem`` set for malformed ones.
-
-    ``src_file`` is the file's path relative to ``folder``.
-    """
-    root = folder.rstrip("/")
-    files = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
-             .text(root, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text")))
-    prefix = _path_without_scheme(root) + "/"
-    at = F.locate(prefix, F.col("path"))
-    relative = F.when(at > 0, F.substr(F.col("path"), at + F.lit(len(prefix)))).otherwise(F.col("path"))
-    parsed = files.select(relative.alias("path"), "text").mapInArrow(
-        _parse_files(LANDING_FIELDS), PARSED_SCHEMA)
-    return parsed
+RECORD_SCHEMA = ("path string, arrived_at timestamp_ntz, place bigint, problem string, record string, "
+                 + ", ".join(f"{f} string" for f in LANDING_FIELDS))
+_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
 
 def _path_without_scheme(path: str) -> str:
@@ -91,13 +37,66 @@ def _path_without_scheme(path: str) -> str:
     return "/" + rest.lstrip("/")
 
 
-def read_feedback_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Well-formed records: src_file, record_no and the 25 landed fields as text."""
-    parsed = parse_landed_csv(spark, folder)
-    return parsed.where(F.col("problem").isNull()).select("src_file", "record_no", *LANDING_FIELDS)
+def _relative(path: Column, root: str) -> Column:
+    prefix = _path_without_scheme(root) + "/"
+    at = F.locate(prefix, path)
+    return F.when(at > 0, F.substr(path, at + F.lit(len(prefix)))).otherwise(path)
 
 
-def malformed_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Records whose field count differs from their file's header, with the reason."""
-    parsed = parse_landed_csv(spark, folder)
-    return parsed.where(F.col("problem").isNotNull()).select("src_file", "record_no", "n_fields", "problem")
+def _layouts(spark: SparkSession, root: str) -> list[tuple[list[str], str, list[str]]]:
+    """Each distinct header of the files under ``root``: its column names, how its lines end, and its files.
+
+    The driver holds one path per file, as it does for any folder that Spark lists.
+    """
+    lines = (spark.read.options(**_FILES).text(root, lineSep="\n")
+             .where("_metadata.file_block_start = 0").where(~F.col("value").isin("", "\r"))
+             .select(F.col("_metadata.file_path").alias("path"), "value", F.monotonically_increasing_id().alias("place")))
+    headers = lines.groupBy("path").agg(F.min_by("value", "place").alias("header"))
+    found = headers.groupBy("header").agg(F.collect_list("path").alias("paths")).collect()
+    return [(next(csv.reader([row["header"].removeprefix("\ufeff")])), "\r\n" if row["header"].endswith("\r") else "\n", row["paths"])
+            for row in found]
+
+
+def _parsed(spark: SparkSession, root: str, header: list[str], line_end: str) -> DataFrame:
+    """The records of the files under ``root`` read by one header.
+
+    With the line end given, Spark leaves other line breaks within quotes as they are.
+    """
+    columns = [f"c{i} string" for i in range(len(header))]
+    rows = (spark.read.schema(", ".join([*columns, "record string"])).options(**_FILES)
+            .csv(root, header=True, multiLine=True, lineSep=line_end, quote='"', escape='"', columnNameOfCorruptRecord="record"))
+    malformed = F.col("record").isNotNull()
+    at = {name: i for i, name in enumerate(header)}
+    fields = [F.when(~malformed, F.nullif(F.col(f"c{at[f]}"), F.lit(""))) if f in at else F.lit(None).cast("string") for f in LANDING_FIELDS]
+    return rows.select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
+        F.monotonically_increasing_id().alias("place"),
+        F.when(malformed, F.lit(f"not {len(header)} fields as in the header")).alias("problem"), F.btrim("record", F.lit("\r\n")).alias("record"),
+        *[c.alias(f) for c, f in zip(fields, LANDING_FIELDS, strict=True)])
+
+
+def parse_landed_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of every CSV file under ``folder``.
+
+    ``src_file`` is the file's path relative to ``folder``, ``record_no`` counts its records from 1
+    (not lines; blank lines do not count), and ``arrived_at`` is when the file was last modified.
+    A record with more or fewer fields than its header has a ``problem``, its text in
+    ``record``, and no field values. Empty fields are NULL, as are columns that a file lacks.
+    """
+    root, staged = folder.rstrip("/"), work_root(spark, "landed-csv")
+    layouts = _layouts(spark, root)
+    for header, line_end, paths in layouts:
+        rows = _parsed(spark, root, header, line_end)
+        if len(layouts) > 1:
+            rows = rows.where(F.col("path").isin(paths))
+        rows.write.mode("append").parquet(staged)
+    records = spark.read.schema(RECORD_SCHEMA).parquet(staged) if layouts else spark.createDataFrame([], RECORD_SCHEMA)
+    firsts = records.groupBy("path").agg(F.min("place").alias("first"))
+    return records.join(firsts, "path").select(
+        _relative(F.col("path"), root).alias("src_file"), (F.col("place") - F.col("first") + 1).alias("record_no"),
+        "arrived_at", "problem", "record", *LANDING_FIELDS)
+
+
+def read_feedback_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Well-formed records: src_file, record_no and the 25 landed fields as text."""
+    return parse_landed_csv(spark, folder).where("problem is null").select("src_file", "record_no", *LANDING_FIELDS)
