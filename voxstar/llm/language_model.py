@@ -51,11 +51,11 @@ def codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     chosen = data != _END
     ends = np.cumsum([DEPTH + len(t) for t in texts])
     chosen[ends] = True
-    wide, found = data.astype(np.uint64), np.zeros(int(chosen.sum()), np.uint64)
-    at = np.flatnonzero(chosen)
-    for k in range(DEPTH + 1):
-        found |= wide[at - k] << np.uint64(8 * k)
-    return found, starts
+    wide = data.astype(np.uint64)
+    found = wide.copy()
+    for k in range(1, DEPTH + 1):
+        found[k:] |= wide[:-k] << np.uint64(8 * k)
+    return found[chosen], starts
 
 
 def _chunks(texts: Iterator[tuple]) -> Iterator[list[tuple]]:
@@ -158,26 +158,35 @@ class Model:
             table[slots] = found.column(name).to_numpy()
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each byte (lowest 8 bits) after the bytes before it."""
+        """log10 of the probability of each byte (lowest 8 bits) after the bytes before it.
+
+        Neighbours that agree up to a bit share its prediction, so sorted grams take least time.
+        """
         logs = np.zeros(len(grams))
-        byte = grams & np.uint64(255)
         for bit in range(8):
-            node = np.uint64(1 << bit) | byte >> np.uint64(8 - bit)
-            is_one = (byte >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
-            left, mixed, last = np.ones(len(grams)), np.zeros(len(grams)), np.full(len(grams), 0.5)
-            known = np.ones(len(grams), bool)
-            for depth in range(DEPTH + 1):
-                context = grams & np.uint64(2 ** (8 * (depth + 1)) - 256)
-                slots, checks = _places(depth, context | node)
-                known &= self.checks[slots] == checks
-                last = np.where(known, self.ones[slots], last)
-                own = np.where(known, self.own[slots], 0.0)
-                mixed += left * own * last
-                left *= 1 - own
-            one = np.clip(mixed + left * last, 1e-9, 1 - 1e-9)
+            rest = np.uint64(8 - bit)
+            differs = np.ones(len(grams), bool)
+            differs[1:] = grams[1:] >> rest != grams[:-1] >> rest
+            one = self._ones(grams[differs], bit)[np.cumsum(differs) - 1]
+            is_one = (grams >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
             logs += np.log10(np.where(is_one, one, 1 - one))
         return logs
 
+    def _ones(self, grams: np.ndarray, bit: int) -> np.ndarray:
+        """Probability that the next bit is 1 after the context of each gram and ``bit`` bits of its byte."""
+        node = np.uint64(1 << bit) | (grams & np.uint64(255)) >> np.uint64(8 - bit)
+        left, mixed, last = np.ones(len(grams)), np.zeros(len(grams)), np.full(len(grams), 0.5)
+        known = np.arange(len(grams))
+        for depth in range(DEPTH + 1):
+            slots, checks = _places(depth, grams[known] & np.uint64(2 ** (8 * (depth + 1)) - 256) | node[known])
+            found = self.checks[slots] == checks
+            known, slots = known[found], slots[found]
+            own, ones, before = self.own[slots].astype(float), self.ones[slots], left[known]
+            last[known] = ones
+            mixed[known] += before * own * ones
+            left[known] = before * (1 - own)
+        return np.clip(mixed + left * last, 1e-9, 1 - 1e-9)
+
 
 def train(counts: DataFrame) -> Model:
     """The model of the counted contexts; of those that share a place the most visited is held."""
@@ -189,7 +198,7 @@ def train(counts: DataFrame) -> Model:
 class _Scores:
     """log10 probabilities of bytes after their contexts, those met last remembered."""
 
-    BITS = 20
+    BITS = 21
 
     def __init__(self, model: Model) -> None:
         self.model, self.keys, self.values = model, np.zeros(2**self.BITS, np.uint64), np.zeros(2**self.BITS)
@@ -198,11 +207,15 @@ class _Scores:
         places = (grams * _MIX >> np.uint64(64 - self.BITS)).astype(np.int64)
         values, missing = self.values[places], np.flatnonzero(self.keys[places] != grams)
         if len(missing):
-            new, where = np.unique(grams[missing], return_inverse=True)
+            new = np.unique(grams[missing], return_counts=True)[0]  # with counts NumPy sorts, which is faster here
             found = np.concatenate([self.model.log_probabilities(new[k: k + 200_000]) for k in range(0, len(new), 200_000)])
-            values[missing] = found[where]
             at = (new * _MIX >> np.uint64(64 - self.BITS)).astype(np.int64)
-            self.keys[at], self.values[at] = new, found
+            self.keys[at] = new
+            held = self.keys[at] == new  # of those that share a place, one
+            self.values[at[held]] = found[held]
+            values[missing] = self.values[places[missing]]
+            others = missing[self.keys[places[missing]] != grams[missing]]
+            values[others] = found[np.searchsorted(new, grams[others])]
         return values
 
 
