@@ -18,7 +18,7 @@ from .tables import stored, text_key
 
 BLOCK_CHARS = 100_000
 #: About so many documents of a source are summed up in one task.
-GROUP_DOCUMENTS = 50_000
+GROUP_DOCUMENTS = 5_000
 
 
 def period(weights: list[int]) -> list[list[int]]:
@@ -85,7 +85,7 @@ def schedule(docs: DataFrame, weights: dict[str, int] | None = None, block_chars
                .select("source", "group", F.coalesce(F.sum("all").over(earlier), F.lit(0)).alias("offset")))
     before = Window.partitionBy("source", "group").orderBy("order", "doc_id", "text_key").rowsBetween(Window.unboundedPreceding, -1)
     placed = (rows.withColumn("start", F.coalesce(F.sum("size").over(before), F.lit(0)))
-              .join(F.broadcast(offsets), ["source", "group"]).withColumn("start", F.col("start") + F.col("offset"))
+              .join(offsets, ["source", "group"]).withColumn("start", F.col("start") + F.col("offset"))
               .withColumn("block", F.expr(f"start div {block_chars}")))
 
     blocks = {s: (r["size"] // block_chars) + 1 for s, r in totals.items()}
