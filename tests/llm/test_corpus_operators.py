@@ -141,6 +141,13 @@ def test_near_duplicates_equal_all_pairs(spark, odd, none):
     assert near_duplicates.keep_one_of_each(none).count() == 0
 
 
+def test_unrelated_documents_stay_without_ids_of_their_own(spark):
+    near = prose(1, 120) + " end"
+    docs = [(None, prose(2)), (None, prose(3)), (None, prose(3)), (7, prose(4)), (7, prose(1, 120)), (8, near), (None, near), (9, prose(5))]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [docs[k] for k in (0, 1, 3, 4, 7)]))
+
+
 def test_prefixes_are_shortened_only_as_needed():
     assert near_duplicates.shortest_prefix(0.8, 0.999) == 5
     assert near_duplicates.shortest_prefix(0.95, 0.999) == 8

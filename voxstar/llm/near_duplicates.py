@@ -157,15 +157,8 @@ def components(links: DataFrame) -> DataFrame:
         before = after
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
-    """Group documents whose sets of word 5-grams have a Jaccard similarity of ``threshold`` or more.
-
-    Returns one row per document: ``doc_id``, ``text_key``, ``text_id`` (the smallest ``doc_id``
-    with the same set of 5-grams), ``class_id`` (the smallest ``doc_id`` that can be reached over
-    links) and ``n_links``, the verified links of its text to different texts. In a large class
-    these are the links that hold it together, not all pairs. Documents without words count
-    as copies of each other, and so do rows that repeat a document.
-    """
+def _linked(docs: DataFrame, threshold: float, recall: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The documents with their ``node``, the verified links of different texts, and the sets of 5-grams compared."""
     short = shortest_prefix(threshold, recall)
     signed = stored(docs.select("doc_id", text_key().alias("text_key"), "text")
                     .mapInArrow(_signed(short), "doc_id long, text_key long, node long, prefixes array<long>"), "signed")
@@ -196,7 +189,19 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
     rest = (_share_rare_grams(placed.where("apart").select("node"), placed.join(sets, "node"), threshold)
             .join(first.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")), ["node", "other"], "left_anti"))
     links = stored(links.union(_similar(rest, sets, threshold)).distinct(), "similar")
+    return signed, links, sets
+
 
+def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
+    """Group documents whose sets of word 5-grams have a Jaccard similarity of ``threshold`` or more.
+
+    Returns one row per document: ``doc_id``, ``text_key``, ``text_id`` (the smallest ``doc_id``
+    with the same set of 5-grams), ``class_id`` (the smallest ``doc_id`` that can be reached over
+    links) and ``n_links``, the verified links of its text to different texts. In a large class
+    these are the links that hold it together, not all pairs. Documents without words count
+    as copies of each other, and so do rows that repeat a document.
+    """
+    signed, links, _ = _linked(docs, threshold, recall)
     degrees = (links.select(F.explode(F.array("node", "other")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links")))
     named = (signed.groupBy("node").agg(F.min("doc_id").alias("text_id"))
              .join(components(links), "node", "left").join(degrees, "node", "left")
@@ -210,7 +215,11 @@ def keep_one_of_each(docs: DataFrame, threshold: float = 0.8, recall: float = 0.
     """The rows of ``docs`` without near duplicates: the smallest ``doc_id`` of each class stays.
 
     Rows with a null ``doc_id`` stay only in classes without any other; repeated rows become one.
+    Different texts under one ``doc_id``, or without any, are different documents.
     """
-    found = near_duplicates(docs, threshold, recall).where("doc_id <=> class_id").groupBy("class_id").agg(F.min("text_key").alias("_key"))
-    kept = docs.join(found, F.col("doc_id").eqNullSafe(F.col("class_id")) & (text_key() == F.col("_key"))).drop("class_id", "_key")
-    return kept.dropDuplicates(["doc_id"])
+    signed, links, _ = _linked(docs, threshold, recall)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first")
+    found = (signed.join(components(links), "node", "left").groupBy(F.coalesce("component", "node").alias("component")).agg(first)
+             .select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key")))
+    kept = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")))
+    return kept.dropDuplicates(["_id", "_key"]).select(*[docs[c] for c in docs.columns])
