@@ -14,7 +14,7 @@ from voxstar.llm.byte_pairs import encode
 from voxstar.llm.line_dedup import drop_shared_lines
 from voxstar.llm.near_duplicates import keep_one_of_each
 from voxstar.llm.quality_rules import keep_good
-from voxstar.llm.source_mixing import mix
+from voxstar.llm.source_mixing import in_order, mix
 from voxstar.llm.tables import stored
 from voxstar.sources.tables import read_table
 
@@ -40,8 +40,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The tokens of each document, in the same order."""
-    return encode(docs, ["doc_id", "source", "lang"]).withColumn("n_tokens", F.size("ids").cast("long"))
+    """The tokens of each document, in the order that interleaves the sources: by ``position``."""
+    return encode(in_order(docs), ["doc_id", "source", "lang", "position"]).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [

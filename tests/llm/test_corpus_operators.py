@@ -247,3 +247,16 @@ def test_pipeline_stages_keep_the_columns(spark, odd):
     docs = odd.drop("size")
     for name, stage in pipeline.STAGES[:-1]:
         assert stage(spark, docs, os.devnull).columns == docs.columns, name
+
+
+def test_tokens_keep_the_order_of_the_mix(spark, scratch):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    # Lengths differ widely, so the files do too, and are not read back in the order of their names.
+    docs = spark.createDataFrame([(k, "word " * (20 + k % 7 * 900), None, "big" if k % 4 else "small", 0) for k in range(300)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    wanted = [r.doc_id for r in source_mixing.schedule(docs).orderBy("slot", "start").collect()]
+    pipeline.mixed_sources(spark, docs, os.devnull).write.parquet(f"{scratch}/mixed")
+    made = pipeline.tokens(spark, spark.read.parquet(f"{scratch}/mixed"), os.devnull)
+    assert [r.doc_id for r in made.collect()] == wanted
+    made.write.parquet(f"{scratch}/tokens")
+    assert [r.doc_id for r in spark.read.parquet(f"{scratch}/tokens").orderBy("position").collect()] == wanted

@@ -105,11 +105,21 @@ def schedule(docs: DataFrame, weights: dict[str, int] | None = None, block_chars
                     F.expr("begin + plan.slots[nth]").alias("slot")))
 
 
-def mix(docs: DataFrame, weights: dict[str, int] | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """All rows of ``docs`` in the order of :func:`schedule`: over partitions and within each."""
+def in_order(docs: DataFrame, weights: dict[str, int] | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """All rows of ``docs`` in the order of :func:`schedule`, over partitions and within each, and their ``position``.
+
+    The position counts characters in the mix, with ``block_chars`` for each slot. It brings back the order
+    after the rows were written, as files are not read in the order of their names.
+    """
     places = schedule(docs, weights, block_chars).select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("source").alias("_source"), F.col("slot").alias("_slot"), F.col("start").alias("_start"))
+        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("source").alias("_source"),
+        (F.col("slot") * block_chars + F.col("start") % block_chars).alias("position"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")) & (F.coalesce("source", F.lit("")) == F.col("_source"))
-    return (docs.join(places, same).repartitionByRange(parts, "_slot", "_start").sortWithinPartitions("_slot", "_start")
-            .select(*[docs[c] for c in docs.columns]))
+    return (docs.join(places, same).select(*[docs[c] for c in docs.columns], places["position"])
+            .repartitionByRange(parts, "position").sortWithinPartitions("position"))
+
+
+def mix(docs: DataFrame, weights: dict[str, int] | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """All rows of ``docs`` in the order of :func:`schedule`: over partitions and within each."""
+    return in_order(docs, weights, block_chars).select(*docs.columns)
