@@ -234,12 +234,53 @@ def test_context_trees_predict_held_out_text(spark, odd, none):
     assert language_model.score(none, F.lit(None).cast("boolean")).count() == 0
 
 
+def counted(texts: list[bytes], more: np.ndarray) -> dict[int, int]:
+    """How often each byte occurs after its context, and 0 for those in ``more`` that do not."""
+    found, counts = np.unique(language_model.codes(texts)[0], return_counts=True)
+    return dict.fromkeys(more.tolist(), 0) | dict(zip(found.tolist(), counts.tolist(), strict=True))
+
+
 def test_probabilities_of_a_byte_sum_to_one(spark):
-    counted = language_model.count(spark.createDataFrame([("abracadabra",), ("abacus",)], "text string"))
-    model = language_model.train(counted.where("not is_word").select("key", "n"))
     for context in (0, 0xFFFFFFFFFF, int.from_bytes(b"arbac", "little")):
         grams = np.uint64(context << 8) + np.arange(256, dtype=np.uint64)
-        assert math.isclose((10 ** model.log_probabilities(grams)).sum(), 1, rel_tol=1e-5)
+        counts = spark.createDataFrame(list(counted([b"abracadabra", b"abacus"], grams).items()), "key long, n long")
+        logs = {r.key: r.log for r in language_model.log_probabilities(counts).collect()}
+        assert math.isclose(sum(10 ** logs[g] for g in grams.tolist()), 1, rel_tol=1e-5)
+
+
+def test_every_context_counts_even_if_seen_once(spark):
+    counts = counted([prose(1, 30).encode(), b"seen only once"], language_model.codes([b"seen only twice", b"\xc3\xa9"])[0])
+    tree: dict[tuple, list[int]] = {}
+    for gram, n in counts.items():
+        for bit in range(8):
+            for depth in range(language_model.DEPTH + 1):
+                place = (bit, (gram & 255) >> (8 - bit), *(gram >> 8 * k & 255 for k in range(1, depth + 1)))
+                tree.setdefault(place, [0, 0])[gram >> (7 - bit) & 1] += n
+    tree = {place: own for place, own in tree.items() if sum(own)}
+    estimate = {p: math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi) for p, (a, b) in tree.items()}
+    longer, weighted = dict.fromkeys(tree, 0.0), {}
+    for place in sorted(tree, key=len, reverse=True):
+        deepest = len(place) == language_model.DEPTH + 2
+        weighted[place] = estimate[place] if deepest else np.logaddexp(estimate[place], longer[place]) - math.log(2)
+        if len(place) > 2:
+            longer[place[:-1]] += weighted[place]
+
+    def one(place: tuple, context: list[int]) -> float:
+        own = (tree[place][1] + 0.5) / (sum(tree[place]) + 1)
+        if not context or (*place, context[0]) not in tree:
+            return own
+        share = 1 / (1 + math.exp(longer[place] - estimate[place]))
+        return share * own + (1 - share) * one((*place, context[0]), context[1:])
+
+    rows = language_model.log_probabilities(spark.createDataFrame(list(counts.items()), "key long, n long")).collect()
+    assert len(rows) == len(counts)
+    for row in rows:
+        log, context = 0.0, [row.key >> 8 * k & 255 for k in range(1, language_model.DEPTH + 1)]
+        for bit in range(8):
+            place = (bit, (row.key & 255) >> (8 - bit))
+            found = one(place, context) if place in tree else 0.5
+            log += math.log10(found if row.key >> (7 - bit) & 1 else 1 - found)
+        assert math.isclose(row.log, log, rel_tol=1e-4, abs_tol=1e-5)
 
 
 def test_pipeline_stages_keep_the_columns(spark, odd):

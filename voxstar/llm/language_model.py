@@ -6,8 +6,10 @@ that followed it. A context's weight says how much better its own estimate did o
 texts than those of its longer contexts; mixing all depths by these weights gives the
 probability of the next bit, and so a code length for each byte.
 
-Contexts are counted over all training texts with Spark. Scoring holds the most visited ones in
-a hashed table of fixed size; a context that is not there predicts as the next shorter one.
+Contexts are counted over all training texts, and all of them take part. No task holds the whole
+tree: the contexts that end in the same :data:`NEAR` bytes are weighed together, and only the
+shorter ones, of which there are few in any corpus, are known to all tasks. Texts are scored in
+chunks, each joined with the probabilities of the bytes that occur in it.
 """
 
 from __future__ import annotations
@@ -15,22 +17,27 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .tables import stored
 
 DEPTH = 5
-#: The table for scoring has 2 ** SLOT_BITS places of 12 bytes.
-SLOT_BITS = 22
+#: Contexts of this length and longer ones are weighed apart from the shorter ones.
+NEAR = 3
 #: Counts of so many of the most frequent words go along with each task; others are looked up by a join.
 FREQUENT_WORDS = 200_000
 _END = 255  # no byte of UTF-8: stands before each text and ends it
-_CHUNK = 4_000_000
+_PIECE = 4_000_000
+_CHUNK = 32_000_000
+_GRAMS = 250_000
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -58,165 +65,194 @@ def codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return found[chosen], starts
 
 
-def _chunks(texts: Iterator[tuple]) -> Iterator[list[tuple]]:
-    """Rows whose last field is a text's bytes, in lists of about :data:`_CHUNK` bytes."""
+def _pieces(texts: Iterator[tuple]) -> Iterator[list[tuple]]:
+    """Rows whose last field is a text's bytes, in lists of about :data:`_PIECE` bytes."""
     held, size = [], 0
     for row in texts:
         held.append(row)
         size += len(row[-1])
-        if size >= _CHUNK:
+        if size >= _PIECE:
             yield held
             held, size = [], 0
     if held:
         yield held
 
 
+def _chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first, size = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        ends = size + np.cumsum(pc.fill_null(pc.binary_length(batch.column(2)), 0).to_numpy(), dtype=np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(first + ends // _CHUNK), *batch.columns], names=["chunk", "doc_id", "held_out", "text"])
+        size = int(ends[-1]) if len(ends) else size
+
+
 def word_key(word: bytes) -> int:
     """A 64-bit key of a word; the end of a text is the empty word."""
     return xxhash.xxh64_intdigest(word) - 2**63
 
 
+def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    found, at = np.unique(np.concatenate(keys), return_inverse=True)
+    return found, np.bincount(at, np.concatenate(counts), len(found)).astype(np.int64)
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in _chunks((lowered(text.as_py()),) for batch in batches for text in batch.column(0)):
-        texts = [text for text, in chunk]
-        words = Counter({b"": len(texts)})
-        for text in texts:
-            words.update(text.split())
-        found, counts = np.unique(codes(texts)[0], return_counts=True)
-        keys = np.concatenate([found.astype(np.int64), np.fromiter(map(word_key, words), np.int64, len(words))])
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(keys)) >= len(found)), pa.array(keys),
-                                          pa.array(np.concatenate([counts, np.fromiter(words.values(), np.int64, len(words))]))], names=["is_word", "key", "n"])
+    rows = ((chunk.as_py(), held.as_py(), lowered(text.as_py())) for batch in batches for chunk, held, text in zip(*batch.columns, strict=True))
+    for chunk, own in groupby(rows, lambda row: row[0]):
+        words, keys, counts = Counter(), [], []
+        for piece in _pieces(own):
+            for held_out in (False, True):
+                texts = [text for _, held, text in piece if held == held_out]
+                if not texts:
+                    continue
+                found, n = np.unique(codes(texts)[0], return_counts=True)
+                keys.append(found)
+                counts.append(n * (not held_out))
+                if not held_out:
+                    words[b""] += len(texts)
+                    for text in texts:
+                        words.update(text.split())
+        found, n = _summed(keys, counts)
+        both = np.concatenate([found.astype(np.int64), np.fromiter(map(word_key, words), np.int64, len(words))])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(both)) >= len(found)), pa.array(np.full(len(both), chunk)), pa.array(both),
+                                          pa.array(np.concatenate([n, np.fromiter(words.values(), np.int64, len(words))]))], names=["is_word", "chunk", "key", "n"])
 
 
 def count(texts: DataFrame) -> DataFrame:
-    """How often each word (``is_word``) and each byte after its context occurs in the column ``text``."""
-    return texts.select("text").mapInArrow(_count, "is_word boolean, key long, n long").groupBy("is_word", "key").agg(F.sum("n").alias("n"))
+    """How often each word (``is_word``) and each byte after its context occurs in the training texts of each ``chunk``.
+
+    Bytes that occur after their context only in texts that are ``held_out`` count 0.
+    """
+    return texts.select("chunk", "held_out", "text").mapInArrow(_count, "is_word boolean, chunk long, key long, n long")
 
 
-def _log_gamma(x: Column) -> Column:
+def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Logarithm of the gamma function for x of 0.5 or more, by Stirling's series at x + 6."""
-    x = x.cast("double")
     y, product = x + 6, x
     for k in range(1, 6):
         product = product * (x + k)
-    return (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * F.pow(y, F.lit(3))) - F.log(product)
-
-
-def _weighted(level: DataFrame, deepest: bool) -> DataFrame:
-    """Add ``own``, the share of a context's own estimate, and ``weighted``, its logarithmic probability over all depths."""
-    zeros, ones = F.col("zeros"), F.col("ones")
-    estimate = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi)
-    level = level.withColumn("estimate", estimate)
-    if deepest:
-        return level.withColumn("own", F.lit(1.0)).withColumn("weighted", F.col("estimate"))
-    top = F.greatest("estimate", "longer")
-    return (level.withColumn("own", 1 / (1 + F.exp(F.least(F.col("longer") - F.col("estimate"), F.lit(700.0)))))
-            .withColumn("weighted", top + F.log(F.exp(F.col("estimate") - top) + F.exp(F.col("longer") - top)) - math.log(2)))
-
-
-def contexts(counts: DataFrame) -> DataFrame:
-    """All contexts with their weights: ``depth``, ``key`` (context bytes, then the bits before), ``n``, ``one``, ``own``."""
-    byte, bit = F.col("key").bitwiseAND(F.lit(255)), F.col("bit")
-    node = F.expr("shiftleft(1L, bit)").bitwiseOR(F.expr("shiftright(key & 255, 8 - bit)"))
-    is_one = F.expr("shiftright(key & 255, 7 - bit) & 1")
-    level = (counts.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(7))))
-             .select((F.col("key") - byte + node).alias("key"), (F.col("n") * is_one).alias("ones"), (F.col("n") * (1 - is_one)).alias("zeros"))
-             .groupBy("key").agg(F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros")))
+    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) - np.log(product)
+
+
+def _bits(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the 8 bits of each byte, a row each: the context with the bits before, and whether the bit is 1."""
+    byte, bit = grams & np.uint64(255), np.arange(8, dtype=np.uint64)[:, None]
+    return grams - byte | np.uint64(1) << bit | byte >> np.uint64(8) - bit, (byte >> np.uint64(7) - bit & np.uint64(1)).astype(bool)
+
+
+def _weigh(keys: np.ndarray, ones: np.ndarray, zeros: np.ndarray, longer: np.ndarray | None, depths: range) -> tuple[tuple, list[tuple]]:
+    """Weigh contexts from the longest of ``depths`` to the shortest.
+
+    ``longer`` is the logarithmic probability by contexts longer than these. Returns the shortest contexts
+    with their ``ones``, ``zeros`` and logarithmic probability, and for each depth where the contexts before
+    it are found, whether they occur in training texts, their estimate for a 1, and its share.
+    """
     levels = []
-    for depth in range(DEPTH, -1, -1):
-        level = stored(_weighted(level, depth == DEPTH), "contexts")
-        levels.append(level.select(F.lit(depth).alias("depth"), "key", (F.col("ones") + F.col("zeros")).alias("n"),
-                                   ((F.col("ones") + 0.5) / (F.col("ones") + F.col("zeros") + 1)).alias("one"), "own"))
-        shorter = F.col("key").bitwiseAND(F.lit(2 ** (8 * depth) - 1))
-        level = level.groupBy(shorter.alias("key")).agg(F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros"), F.sum("weighted").alias("longer"))
-    found = levels[0]
-    for other in levels[1:]:
-        found = found.union(other)
-    return found
-
-
-def _places(depth, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Place in the table and check value of contexts."""
-    mixed = (keys | np.asarray(depth, np.uint64) << np.uint64(56)) * _MIX
-    mixed = (mixed ^ (mixed >> np.uint64(29))) * _MIX
-    return (mixed >> np.uint64(64 - SLOT_BITS)).astype(np.int64), (mixed >> np.uint64(8)).astype(np.uint32) | np.uint32(1)
-
-
-def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for depth in depths:
+        keys, at = np.unique(keys & np.uint64(2 ** (8 * depth + 8) - 1), return_inverse=True)
+        ones, zeros = np.bincount(at, ones, len(keys)), np.bincount(at, zeros, len(keys))
+        weighted = estimate = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi)
+        share = np.ones(len(keys))
+        if longer is not None:
+            longer = np.bincount(at, longer, len(keys))
+            share = 1 / (1 + np.exp(np.minimum(longer - estimate, 700)))
+            weighted = np.logaddexp(estimate, longer) - math.log(2)
+        levels.append((at, ones + zeros > 0, (ones + 0.5) / (ones + zeros + 1), share))
+        longer = weighted
+    return (keys, ones, zeros, longer), levels
+
+
+def _mixed(levels: list[tuple], unknown: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Predictions mixed from the shortest contexts to the longest: the sum so far, the share left, and the last estimate.
+
+    Contexts that do not occur in training texts predict as the next shorter ones, the shortest as ``unknown``.
+    """
+    n = len(levels[-1][1])
+    total, left, last = np.zeros(n), np.ones(n), np.full(n, unknown)
+    for at, seen, one, share in reversed(levels):
+        total = np.where(seen, total + left * share * one, total)
+        left, last = np.where(seen, left * (1 - share), left), np.where(seen, one, last)
+        total, left, last = total[at], left[at], last[at]
+    return total, left, last
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys and counts of sorted groups, about :data:`_GRAMS` at a time and no group in two parts."""
+    held, size, enough = [], 0, _GRAMS
     for batch in batches:
-        slots, checks = _places(batch.column(0).to_numpy(), batch.column(1).to_numpy().astype(np.uint64))
-        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(checks.astype(np.int64)), *batch.columns[2:]], names=["slot", "check", "n", "one", "own"])
-
-
-class Model:
-    """The contexts for scoring, one in each place of a table."""
-
-    def __init__(self, found: pa.Table) -> None:
-        self.checks, self.ones, self.own = np.zeros(2**SLOT_BITS, np.uint32), np.zeros(2**SLOT_BITS, np.float32), np.zeros(2**SLOT_BITS, np.float32)
-        slots = found.column("slot").to_numpy()
-        for table, name in ((self.checks, "check"), (self.ones, "one"), (self.own, "own")):
-            table[slots] = found.column(name).to_numpy()
-
-    def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each byte (lowest 8 bits) after the bytes before it.
-
-        Neighbours that agree up to a bit share its prediction, so sorted grams take least time.
-        """
-        logs = np.zeros(len(grams))
-        for bit in range(8):
-            rest = np.uint64(8 - bit)
-            differs = np.ones(len(grams), bool)
-            differs[1:] = grams[1:] >> rest != grams[:-1] >> rest
-            one = self._ones(grams[differs], bit)[np.cumsum(differs) - 1]
-            is_one = (grams >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
-            logs += np.log10(np.where(is_one, one, 1 - one))
-        return logs
-
-    def _ones(self, grams: np.ndarray, bit: int) -> np.ndarray:
-        """Probability that the next bit is 1 after the context of each gram and ``bit`` bits of its byte."""
-        node = np.uint64(1 << bit) | (grams & np.uint64(255)) >> np.uint64(8 - bit)
-        left, mixed, last = np.ones(len(grams)), np.zeros(len(grams)), np.full(len(grams), 0.5)
-        known = np.arange(len(grams))
-        for depth in range(DEPTH + 1):
-            slots, checks = _places(depth, grams[known] & np.uint64(2 ** (8 * (depth + 1)) - 256) | node[known])
-            found = self.checks[slots] == checks
-            known, slots = known[found], slots[found]
-            own, ones, before = self.own[slots].astype(float), self.ones[slots], left[known]
-            last[known] = ones
-            mixed[known] += before * own * ones
-            left[known] = before * (1 - own)
-        return np.clip(mixed + left * last, 1e-9, 1 - 1e-9)
-
-
-def train(counts: DataFrame) -> Model:
-    """The model of the counted contexts; of those that share a place the most visited is held."""
-    placed = contexts(counts).where("n > 1 or depth < 2").mapInArrow(_placed, "slot long, check long, n long, one double, own double")
-    best = placed.groupBy("slot").agg(F.max(F.struct("n", "check", "one", "own")).alias("best"))
-    return Model(best.select("slot", "best.check", F.col("best.one").cast("float").alias("one"), F.col("best.own").cast("float").alias("own")).toArrow())
+        held.append([column.to_numpy() for column in batch.columns])
+        size += batch.num_rows
+        if size >= enough:
+            groups, keys, counts = map(np.concatenate, zip(*held, strict=True))
+            end = int(np.searchsorted(groups, groups[-1]))
+            if end:
+                yield keys[:end].astype(np.uint64), counts[:end]
+            held, size = [[groups[end:], keys[end:], counts[end:]]], size - end
+            enough = max(_GRAMS, 2 * size)
+    if size:
+        _, keys, counts = map(np.concatenate, zip(*held, strict=True))
+        yield keys.astype(np.uint64), counts
+
+
+def _weigh_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["key", "bits", "ones", "zeros", "longer"]
+    for grams, counts in _whole_groups(batches):
+        nodes, is_one = _bits(grams)
+        (keys, *sums), levels = _weigh(nodes.ravel(), (is_one * counts).ravel(), (~is_one * counts).ravel(), None, range(DEPTH, NEAR - 1, -1))
+        total, left, last = _mixed(levels, math.nan)
+        one = (total + left * last).reshape(nodes.shape)
+        bits = np.where(is_one, one, 1 - one).astype(np.float32).T.ravel()
+        none = pa.nulls(len(grams), pa.float64())
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(bits) + 1, 8, dtype=np.int32)), pa.array(bits))
+        yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), lists, none, none, none], names=names)
+        shorter, at = np.unique(keys & np.uint64(2 ** (8 * NEAR) - 1), return_inverse=True)
+        yield pa.RecordBatch.from_arrays([pa.array(shorter.astype(np.int64)), pa.nulls(len(shorter), pa.list_(pa.float32())),
+                                          *[pa.array(np.bincount(at, x, len(shorter))) for x in sums]], names=names)
+
+
+def log_probabilities(counts: DataFrame) -> DataFrame:
+    """log10 of the probability (``log``) of each byte after the bytes before it, ``key``, learned from how often (``n``) each occurs."""
+    group = F.expr(f"shiftright(key, 8) & {2 ** (8 * NEAR) - 1}").alias("group")
+    counts = counts.groupBy("key").agg(F.sum("n").alias("n")).select(group, "key", "n").repartition("group").sortWithinPartitions("group")
+    weighed = stored(counts.mapInArrow(_weigh_long, "key long, bits array<float>, ones double, zeros double, longer double"), "contexts")
+    short = (weighed.where("bits is null").groupBy("key").agg(*[F.sum(c).alias(c) for c in ("ones", "zeros", "longer")])
+             .toArrow().sort_by("key"))
+    keys, *sums = [short.column(c).to_numpy() for c in ("key", "ones", "zeros", "longer")]
+    keys = keys.astype(np.uint64)
+    shared = counts.sparkSession.sparkContext.broadcast((keys, *_mixed(_weigh(keys, *sums, range(NEAR - 1, -1, -1))[1], 0.5)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, total, left, last = shared.value
+        for batch in batches:
+            nodes, is_one = _bits(batch.column(0).to_numpy().astype(np.uint64))
+            at = np.searchsorted(keys, nodes & np.uint64(2 ** (8 * NEAR) - 1))
+            longer = batch.column(1).flatten().to_numpy().reshape(-1, 8).T.astype(float)
+            longer = np.where(np.isnan(longer), np.where(is_one, last[at], 1 - last[at]), longer)
+            found = np.where(is_one, total[at], 1 - left[at] - total[at]) + left[at] * longer
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.log10(np.clip(found, 1e-9, 1 - 1e-9)).sum(axis=0).astype(np.float32))], names=["key", "log"])
+
+    return weighed.where("bits is not null").select("key", "bits").mapInArrow(run, "key long, log float")
 
 
 class _Scores:
-    """log10 probabilities of bytes after their contexts, those met last remembered."""
+    """log10 probabilities of bytes after their contexts, found by a hashed place or else by search."""
 
     BITS = 21
 
-    def __init__(self, model: Model) -> None:
-        self.model, self.keys, self.values = model, np.zeros(2**self.BITS, np.uint64), np.zeros(2**self.BITS)
+    def __init__(self, keys: np.ndarray, logs: np.ndarray) -> None:
+        order = np.argsort(keys)
+        self.keys, self.logs = keys[order], logs[order]
+        self.at = np.zeros(2**self.BITS, np.int32)
+        self.at[self._places(self.keys)] = np.arange(len(keys), dtype=np.int32)
+
+    def _places(self, grams: np.ndarray) -> np.ndarray:
+        return (grams * _MIX >> np.uint64(64 - self.BITS)).astype(np.int64)
 
     def __call__(self, grams: np.ndarray) -> np.ndarray:
-        places = (grams * _MIX >> np.uint64(64 - self.BITS)).astype(np.int64)
-        values, missing = self.values[places], np.flatnonzero(self.keys[places] != grams)
-        if len(missing):
-            new = np.unique(grams[missing], return_counts=True)[0]  # with counts NumPy sorts, which is faster here
-            found = np.concatenate([self.model.log_probabilities(new[k: k + 200_000]) for k in range(0, len(new), 200_000)])
-            at = (new * _MIX >> np.uint64(64 - self.BITS)).astype(np.int64)
-            self.keys[at] = new
-            held = self.keys[at] == new  # of those that share a place, one
-            self.values[at[held]] = found[held]
-            values[missing] = self.values[places[missing]]
-            others = missing[self.keys[places[missing]] != grams[missing]]
-            values[others] = found[np.searchsorted(new, grams[others])]
-        return values
+        at = self.at[self._places(grams)]
+        others = np.flatnonzero(self.keys[at] != grams)
+        at[others] = np.searchsorted(self.keys, grams[others])
+        return self.logs[at].astype(float)
 
 
 class _Words(dict):
@@ -248,36 +284,40 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     held_out = F.coalesce(held_out, F.lit(False))
-    counts = stored(count(docs.where(~held_out)), "counts")
-    words = counts.where("is_word").select("key", "n")
+    texts = stored(docs.select("doc_id", held_out.alias("held_out"), "text")
+                   .mapInArrow(_chunked, "chunk long, doc_id long, held_out boolean, text string"), "chunks")
+    counts = stored(count(texts), "counts")
+    words = stored(counts.where("is_word").groupBy("key").agg(F.sum("n").alias("n")), "words")
+    grams = counts.where("not is_word").select("chunk", "key", "n")
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
     frequent = words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toArrow().sort_by("key")
-    shared = spark.sparkContext.broadcast((train(counts.where("not is_word").select("key", "n")),
-                                           frequent.column("key").to_numpy(), frequent.column("n").to_numpy()))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, keys, numbers = shared.value
-        scores, known = _Scores(model), _Words(keys, numbers)
-        rows = ((doc_id.as_py(), held.as_py(), lowered(text.as_py())) for batch in batches for doc_id, held, text in zip(*batch.columns, strict=True))
-        for chunk in _chunks(rows):
-            texts = [row[-1] for row in chunk]
+    shared = spark.sparkContext.broadcast((frequent.column("key").to_numpy(), frequent.column("n").to_numpy()))
+    names = ["doc_id", "held_out", "n_tokens", "frequent", "logs", "score", "bits_per_byte", "rare"]
+    kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
+
+    def run(own: pa.Table, found: pa.Table) -> pa.Table:
+        scores, known = _Scores(found.column("key").to_numpy().astype(np.uint64), found.column("log").to_numpy()), _Words(*shared.value)
+        rows = ((doc_id.as_py(), held.as_py(), lowered(text.as_py())) for doc_id, held, text in zip(*map(own.column, ("doc_id", "held_out", "text")), strict=True))
+        scored = []
+        for piece in _pieces(rows):
+            texts = [row[-1] for row in piece]
             found, starts = codes(texts)
             sums = np.add.reduceat(scores(found), starts)
             base, n_tokens, n_known, rare = [], [], [], []
             for text in texts:
-                own = [*text.split(), b""]
-                logs = np.fromiter(map(known.__getitem__, own), float, len(own))
+                words = [*text.split(), b""]
+                logs = np.fromiter(map(known.__getitem__, words), float, len(words))
                 missing = np.flatnonzero(logs < 0)
                 base.append(float(logs.sum()) + len(missing))
-                n_tokens.append(len(own))
-                n_known.append(len(own) - len(missing))
-                rare.append([word_key(own[k]) for k in missing])
-            columns = [[r[0] for r in chunk], [r[1] for r in chunk], n_tokens, n_known, base, sums, -sums * math.log2(10) / [len(t) + 1 for t in texts], rare]
-            kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                                             names=["doc_id", "held_out", "n_tokens", "frequent", "logs", "score", "bits_per_byte", "rare"])
-
-    scored = docs.select("doc_id", held_out.alias("held_out"), "text").mapInArrow(
+                n_tokens.append(len(words))
+                n_known.append(len(words) - len(missing))
+                rare.append([word_key(words[k]) for k in missing])
+            columns = [[r[0] for r in piece], [r[1] for r in piece], n_tokens, n_known, base, sums, -sums * math.log2(10) / [len(t) + 1 for t in texts], rare]
+            scored.append(pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names))
+        return pa.Table.from_batches(scored, pa.schema(list(zip(names, kinds, strict=True))))
+
+    logs = grams.select("chunk", "key").join(log_probabilities(grams), "key")
+    scored = texts.groupBy("chunk").cogroup(logs.groupBy("chunk")).applyInArrow(
         run, "doc_id long, held_out boolean, n_tokens long, frequent long, logs double, score double, bits_per_byte double, rare array<long>")
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
     others = (scored.select("row", F.explode("rare").alias("key")).join(words, "key")
