@@ -141,6 +141,23 @@ def test_near_duplicates_equal_all_pairs(spark, odd, none):
     assert near_duplicates.keep_one_of_each(none).count() == 0
 
 
+@pytest.mark.parametrize("block", [1024, 9])
+def test_links_are_counted_between_all_texts_of_a_class(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
+    rng, texts = random.Random(8), [prose(70, 120), prose(70, 120) + " end"]
+    for _ in range(30):
+        words = prose(71, 120).split()
+        for _ in range(rng.randint(0, 3)):
+            words[rng.randrange(120)] = f"new{rng.random()}"
+        texts.append(" ".join(words))
+    texts = [*dict.fromkeys(texts)]
+    sets = [set(near_duplicates.grams(t).tolist()) for t in texts]
+    wanted = {k: sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for k, a in enumerate(sets)}
+    docs = [*enumerate(texts), (5, texts[5])]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_links for r in found} == wanted and max(wanted.values()) > 9
+
+
 def test_unrelated_documents_stay_without_ids_of_their_own(spark):
     near = prose(1, 120) + " end"
     docs = [(None, prose(2)), (None, prose(3)), (None, prose(3)), (7, prose(4)), (7, prose(1, 120)), (8, near), (None, near), (9, prose(5))]

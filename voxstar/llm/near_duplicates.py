@@ -8,7 +8,8 @@ wanted recall at the threshold needs (:func:`shortest_prefix`).
 A prefix held by many texts is not expanded into all pairs. Its texts are compared with
 the most central one. Those which that leaves outside the main class of a prefix are then joined
 exactly: two similar sets share one of their rarest 5-grams (:func:`_share_rare_grams`), so even
-in a large family of copies a text meets only those it may resemble.
+in a large family of copies a text meets only those it may resemble. The links within a class are
+counted last, as sums over blocks of its texts, so no pair becomes a row.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ from .tables import stored, text_key
 GRAM = 5
 TREES = 20
 DEPTH = 8
+#: The links of a class are counted in blocks of about so many texts, and so many 5-grams.
+BLOCK_TEXTS = 1024
+BLOCK_GRAMS = 2_000_000
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(1, 2**63, TREES * DEPTH, np.uint64) | np.uint64(1)
 _OFFSETS = _RANDOM.integers(0, 2**63, TREES * DEPTH, np.uint64)
@@ -192,19 +196,59 @@ def _linked(docs: DataFrame, threshold: float, recall: float) -> tuple[DataFrame
     return signed, links, sets
 
 
+def _links_of(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """``node`` and ``n_links``: how many others of its ``component`` each node is similar to."""
+    def run(group: pa.Table) -> pa.Table:
+        nodes, block = group.column("node").to_numpy(), group.column("block").to_numpy()
+        low, high = group.column("low")[0].as_py(), group.column("high")[0].as_py()
+        grams = group.column("grams").combine_chunks()
+        sizes = grams.value_lengths().to_numpy()
+        _, column, often = np.unique(grams.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        # Grams of a single text are in no intersection.
+        common = often[column] > 1
+        owner, column = np.repeat(np.arange(len(nodes)), sizes)[common], (np.cumsum(often > 1) - 1)[column[common]]
+        order = np.argsort(column)
+        owner, column, n = owner[order], column[order], int((often > 1).sum())
+        one, other = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        both = np.zeros((len(one), len(other)))
+        for start in range(0, n, 4096):
+            own = slice(*np.searchsorted(column, [start, start + 4096]))
+            has = np.zeros((len(nodes), min(4096, n - start)), np.float32)
+            has[owner[own], column[own] - start] = 1
+            both += has[one] @ has[other].T
+        similar = both / (sizes[one][:, None] + sizes[other] - both) >= threshold
+        found = np.zeros(len(nodes), np.int64)
+        found[one] += similar.sum(axis=1)
+        if low == high:
+            found -= 1  # itself
+        else:
+            found[other] += similar.sum(axis=0)
+        return pa.table({"node": nodes, "n_links": found})
+
+    sizes = sets.select("node", F.size("grams").alias("size")).distinct()
+    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum("size") / BLOCK_GRAMS)).alias("blocks")
+    totals = members.join(sizes, "node").groupBy("component").agg(F.count(F.lit(1)).alias("n"), blocks)
+    placed = stored(members.join(totals, "component").withColumn("block", F.pmod("node", "blocks")), "blocks")
+    spread = (placed.where("n > 2").join(sets, "node").dropDuplicates(["node"])
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+              .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "block", "grams"))
+    counted = spread.groupBy("component", "low", "high").applyInArrow(run, "node long, n_links long")
+    return (counted.union(placed.where("n = 2").select("node", F.lit(1).cast("long")))
+            .groupBy("node").agg(F.sum("n_links").alias("n_links")))
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
     """Group documents whose sets of word 5-grams have a Jaccard similarity of ``threshold`` or more.
 
     Returns one row per document: ``doc_id``, ``text_key``, ``text_id`` (the smallest ``doc_id``
     with the same set of 5-grams), ``class_id`` (the smallest ``doc_id`` that can be reached over
-    links) and ``n_links``, the verified links of its text to different texts. In a large class
-    these are the links that hold it together, not all pairs. Documents without words count
-    as copies of each other, and so do rows that repeat a document.
+    links) and ``n_links``, to how many different texts of its class its text is similar. Documents
+    without words count as copies of each other, and so do rows that repeat a document.
     """
-    signed, links, _ = _linked(docs, threshold, recall)
-    degrees = (links.select(F.explode(F.array("node", "other")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links")))
+    signed, links, sets = _linked(docs, threshold, recall)
+    members = stored(components(links), "members")
     named = (signed.groupBy("node").agg(F.min("doc_id").alias("text_id"))
-             .join(components(links), "node", "left").join(degrees, "node", "left")
+             .join(members, "node", "left").join(_links_of(members, sets, threshold), "node", "left")
              .withColumn("component", F.coalesce("component", "node")))
     classes = named.groupBy("component").agg(F.min("text_id").alias("class_id"))
     named = named.join(classes, "component").select("node", "text_id", "class_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
