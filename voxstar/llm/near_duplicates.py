@@ -1,9 +1,9 @@
-"""Near-duplicate documents: a MinHash LSH forest, then exact Jaccard similarity.
+"""Near-duplicate documents: MinHash signatures, then exact Jaccard similarity.
 
-Texts are compared by their sets of word 5-grams. Each of :data:`TREES` trees of the forest
-orders the texts by a signature of :data:`DEPTH` minimum hashes; texts with a common prefix
-are candidates. Long prefixes find the closest texts; prefixes are shortened only as far as the
-wanted recall at the threshold needs (:func:`shortest_prefix`).
+Texts are compared by their sets of word 5-grams. Each of :data:`TREES` trees gives a text a
+signature of :data:`DEPTH` minimum hashes; texts with a common prefix are candidates. Prefixes have
+two fixed lengths: the whole signature finds the closest texts, and the longest prefix with the
+wanted recall at the threshold (:func:`shortest_prefix`) finds the others.
 
 A prefix held by many texts is not expanded into all pairs. Its texts are compared with
 the most central one. Those which that leaves outside the main class of a prefix are then joined
