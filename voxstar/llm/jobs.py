@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from ..session import work_root
 from ..sources.tables import read_table
 from .byte_pairs import decode, encode
+from .fill_in_middle import fill_in_middle, restored
 from .fingerprints import fingerprint_with_next
 from .language_model import score
 from .line_dedup import drop_shared_lines
 from .near_duplicates import near_duplicates
 from .quality_classifier import classify
 from .quality_rules import STATS, judge, vote
+from .repeated_passages import drop_repeated_passages
+from .source_divergence import audit_sources
 from .source_mixing import schedule
 from .tables import stored
 from .token_lengths import length_histogram
@@ -77,3 +80,21 @@ def source_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all documents with a model learned from six sevenths of them."""
     return score(read_table(spark, tables_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+
+
+def fill_in_middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rearrange all documents for filling in a middle, and restore them."""
+    made = fill_in_middle(read_table(spark, tables_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the passages that an earlier one holds."""
+    kept = drop_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_vocabulary_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the vocabularies of all sources are apart, language by language."""
+    return audit_sources(read_table(spark, tables_dir, "documents"))
