@@ -318,3 +318,18 @@ def test_tokens_keep_the_order_of_the_mix(spark, scratch):
     assert [r.doc_id for r in made.collect()] == wanted
     made.write.parquet(f"{scratch}/tokens")
     assert [r.doc_id for r in spark.read.parquet(f"{scratch}/tokens").orderBy("position").collect()] == wanted
+
+
+def test_columns_named_like_those_of_a_join_are_kept(odd):
+    docs = odd.select("*", *[F.lit(k).alias(c) for k, c in enumerate(["_id", "_key", "_source", "_bits", "_dropped", "position", "n_lines"])])
+    for kept in (near_duplicates.keep_one_of_each(docs), source_mixing.mix(docs)):
+        assert kept.columns == docs.columns and {tuple(r)[6:] for r in kept.collect()} == {(0, 1, 2, 3, 4, 5, 6)}
+    lines = line_dedup.drop_shared_lines(docs)
+    assert lines.columns == [*docs.columns[:-1], "n_lines", "n_dropped"] and {tuple(r)[6:12] for r in lines.collect()} == {(0, 1, 2, 3, 4, 5)}
+
+
+def test_a_very_small_share_of_hashes_is_still_drawn(spark):
+    hashes = [-2**63, -2**63 + 10**9, -2**63 + 2 * 10**9, 0, 2**63 - 1]
+    rows = spark.createDataFrame([(h,) for h in hashes], "h long")
+    count = lambda share: rows.where(quality_classifier.drawn(F.col("h"), share)).count()
+    assert (count(1e-10), count(0.5), count(1.0)) == (2, 4, 5)

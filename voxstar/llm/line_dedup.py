@@ -13,7 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .tables import WHITE_SPACE, stored, text_key
+from .tables import WHITE_SPACE, spare, stored, text_key
 
 WORD_BITS = 64
 #: A line that very many documents hold is dealt out to so many groups.
@@ -77,16 +77,18 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Dat
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """``docs`` with ``text`` reduced to the lines that stay, plus ``n_lines`` (before) and ``n_dropped``.
 
-    All other columns are kept. Null text counts as one empty line and becomes empty text.
+    All other columns are kept, except that ``n_lines`` and ``n_dropped`` replace columns of
+    these names. Null text counts as one empty line and becomes empty text.
     """
-    marks = bitmaps.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("n_dropped").alias("_dropped"), "keep_bits")
+    id_, key, dropped, bits = spare(docs, "_id", "_key", "_dropped", "_bits")
+    marks = bitmaps.select(F.col("doc_id").alias(id_), F.col("text_key").alias(key), F.col("n_dropped").alias(dropped), F.col("keep_bits").alias(bits))
     lines = _lines(F.col("text"))
     stays = F.filter(lines, lambda line, k: F.coalesce(
-        F.getbit(F.get("keep_bits", F.floor(k / WORD_BITS).cast("int")), k % WORD_BITS), F.lit(1)) == 1)
-    joined = docs.join(marks, (F.col("doc_id") == F.col("_id")) & (text_key() == F.col("_key")), "left")
-    kept = F.when(F.col("keep_bits").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(stays, "\n"))
-    return joined.select(*[kept.alias("text") if c == "text" else docs[c] for c in docs.columns],
-                         F.size(lines).cast("long").alias("n_lines"), F.coalesce("_dropped", F.lit(0)).cast("long").alias("n_dropped"))
+        F.getbit(F.get(bits, F.floor(k / WORD_BITS).cast("int")), k % WORD_BITS), F.lit(1)) == 1)
+    joined = docs.join(marks, (F.col("doc_id") == F.col(id_)) & (text_key() == F.col(key)), "left")
+    kept = F.when(F.col(bits).isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(stays, "\n"))
+    return joined.select(*[kept.alias("text") if c == "text" else docs[c] for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")],
+                         F.size(lines).cast("long").alias("n_lines"), F.coalesce(dropped, F.lit(0)).cast("long").alias("n_dropped"))
 
 
 def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .tables import stored, text_key
+from .tables import spare, stored, text_key
 
 GRAM = 5
 TREES = 20
@@ -92,15 +92,18 @@ def _grams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], names=["node", "grams"])
 
 
-def _jaccard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = []
-        for one, other in zip(batch.column(2), batch.column(3), strict=True):
-            one, other = one.values.to_numpy(), other.values.to_numpy()
-            total = len(one) + len(other)
-            both = total - len(np.unique(np.concatenate([one, other]))) if min(len(one), len(other)) >= 0.5 * max(len(one), len(other)) else 0
-            found.append(both / (total - both) if total else 1.0)
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.float64())], names=["node", "other", "jaccard"])
+def _jaccard(threshold: float):
+    """Similarity of two sets; 0 for those of too different sizes to reach ``threshold``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for one, other in zip(batch.column(2), batch.column(3), strict=True):
+                one, other = one.values.to_numpy(), other.values.to_numpy()
+                total, near = len(one) + len(other), min(len(one), len(other)) >= threshold * max(len(one), len(other)) - 1e-9
+                both = total - len(np.unique(np.concatenate([one, other]))) if near else 0
+                found.append(both / (total - both) if total else 1.0)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.float64())], names=["node", "other", "jaccard"])
+    return run
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -108,7 +111,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     rows = (pairs.join(sets, "node").withColumnRenamed("grams", "one")
             .join(sets.select(F.col("node").alias("other"), F.col("grams").alias("two")), "other")
             .select("node", "other", "one", "two"))
-    return rows.mapInArrow(_jaccard, "node long, other long, jaccard double").where(F.col("jaccard") >= threshold)
+    return rows.mapInArrow(_jaccard(threshold), "node long, other long, jaccard double").where(F.col("jaccard") >= threshold)
 
 
 def _share_rare_grams(some: DataFrame, all_: DataFrame, threshold: float) -> DataFrame:
@@ -262,8 +265,9 @@ def keep_one_of_each(docs: DataFrame, threshold: float = 0.8, recall: float = 0.
     Different texts under one ``doc_id``, or without any, are different documents.
     """
     signed, links, _ = _linked(docs, threshold, recall)
+    id_, key = spare(docs, "_id", "_key")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first")
     found = (signed.join(components(links), "node", "left").groupBy(F.coalesce("component", "node").alias("component")).agg(first)
-             .select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key")))
-    kept = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")))
-    return kept.dropDuplicates(["_id", "_key"]).select(*[docs[c] for c in docs.columns])
+             .select(F.col("first.doc_id").alias(id_), F.col("first.text_key").alias(key)))
+    kept = docs.join(found, F.col("doc_id").eqNullSafe(F.col(id_)) & (text_key() == F.col(key)))
+    return kept.dropDuplicates([id_, key]).select(*[docs[c] for c in docs.columns])

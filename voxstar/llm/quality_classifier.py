@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,14 +54,18 @@ def _fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array([weights.tolist()], pa.list_(pa.float32()))], names=["weights"])
 
 
+def drawn(hashed: Column, share: float) -> Column:
+    """Whether a 64-bit hash is among the lowest ``share`` of all."""
+    return hashed <= F.lit(min(2**63 - 1, int(share * 2**64) - 2**63))
+
+
 def train(docs: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> np.ndarray:
     """Weights learned from the labellers' votes on all ``docs`` and about ``fit_documents`` of their texts."""
     voted = stored(vote(docs.withColumn("text_key", text_key()), ["doc_id", "text_key"]).select("doc_id", "text_key", "votes"), "votes")
     share = min(1.0, fit_documents / max(1, voted.count()))
-    drawn = F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(1_000_000)) < int(share * 1_000_000)
-    chosen = voted.where(drawn).join(F.broadcast(posteriors(voted, len(RULES))), "votes").select("doc_id", "text_key", "p_good").distinct()
+    chosen = voted.where(drawn(F.xxhash64("doc_id", "text_key"), share)).join(F.broadcast(posteriors(voted, len(RULES))), "votes").select("doc_id", "text_key", "p_good").distinct()
     texts = (docs.select(F.col("doc_id").alias("_id"), text_key().alias("_key"), "text")
-             .where(F.pmod(F.xxhash64("_id", "_key"), F.lit(1_000_000)) < int(share * 1_000_000))
+             .where(drawn(F.xxhash64("_id", "_key"), share))
              .join(chosen, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("text_key"))))
     found = texts.select("text", "p_good").repartition(1).mapInArrow(_fit_all, "weights array<float>").first()
     return np.array(found["weights"], np.float32) if found else np.zeros(BUCKETS + 1, np.float32)

@@ -14,7 +14,7 @@ import heapq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .tables import stored, text_key
+from .tables import spare, stored, text_key
 
 BLOCK_CHARS = 100_000
 #: About so many documents of a source are summed up in one task.
@@ -105,21 +105,26 @@ def schedule(docs: DataFrame, weights: dict[str, int] | None = None, block_chars
                     F.expr("begin + plan.slots[nth]").alias("slot")))
 
 
+def _ordered(docs: DataFrame, weights: dict[str, int] | None, block_chars: int, position: str) -> DataFrame:
+    id_, key, source = spare(docs, "_id", "_key", "_source")
+    places = schedule(docs, weights, block_chars).select(
+        F.col("doc_id").alias(id_), F.col("text_key").alias(key), F.col("source").alias(source),
+        (F.col("slot") * block_chars + F.col("start") % block_chars).alias(position))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    same = F.col("doc_id").eqNullSafe(F.col(id_)) & (text_key() == F.col(key)) & (F.coalesce("source", F.lit("")) == F.col(source))
+    return (docs.join(places, same).select(*[docs[c] for c in docs.columns], places[position])
+            .repartitionByRange(parts, position).sortWithinPartitions(position))
+
+
 def in_order(docs: DataFrame, weights: dict[str, int] | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """All rows of ``docs`` in the order of :func:`schedule`, over partitions and within each, and their ``position``.
 
     The position counts characters in the mix, with ``block_chars`` for each slot. It brings back the order
-    after the rows were written, as files are not read in the order of their names.
+    after the rows were written, as files are not read in the order of their names. It replaces a column of that name.
     """
-    places = schedule(docs, weights, block_chars).select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("source").alias("_source"),
-        (F.col("slot") * block_chars + F.col("start") % block_chars).alias("position"))
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")) & (F.coalesce("source", F.lit("")) == F.col("_source"))
-    return (docs.join(places, same).select(*[docs[c] for c in docs.columns], places["position"])
-            .repartitionByRange(parts, "position").sortWithinPartitions("position"))
+    return _ordered(docs.drop("position"), weights, block_chars, "position")
 
 
 def mix(docs: DataFrame, weights: dict[str, int] | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """All rows of ``docs`` in the order of :func:`schedule`: over partitions and within each."""
-    return in_order(docs, weights, block_chars).select(*docs.columns)
+    return _ordered(docs, weights, block_chars, *spare(docs, "position")).select(*docs.columns)

@@ -22,6 +22,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spare(df: DataFrame, *names: str) -> list[str]:
+    """The names, each with as many underscores in front as it takes to differ from the columns of ``df``."""
+    taken, found = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name = "_" + name
+        found.append(name)
+    return found
+
+
 def text_key(text: str = "text") -> Column:
     """Tells apart documents that repeat a ``doc_id``; null counts as empty text."""
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
