@@ -36,6 +36,8 @@ NEAR = 3
 FREQUENT_WORDS = 200_000
 _END = 255  # no byte of UTF-8: stands before each text and ends it
 _PIECE = 4_000_000
+_SCORED = 1_000_000
+_REMEMBERED = 100_000
 _CHUNK = 32_000_000
 _GRAMS = 250_000
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -65,13 +67,13 @@ def codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return found[chosen], starts
 
 
-def _pieces(texts: Iterator[tuple]) -> Iterator[list[tuple]]:
-    """Rows whose last field is a text's bytes, in lists of about :data:`_PIECE` bytes."""
+def _pieces(texts: Iterator[tuple], enough: int) -> Iterator[list[tuple]]:
+    """Rows whose last field is a text's bytes, in lists of about ``enough`` bytes."""
     held, size = [], 0
     for row in texts:
         held.append(row)
         size += len(row[-1])
-        if size >= _PIECE:
+        if size >= enough:
             yield held
             held, size = [], 0
     if held:
@@ -100,7 +102,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = ((chunk.as_py(), held.as_py(), lowered(text.as_py())) for batch in batches for chunk, held, text in zip(*batch.columns, strict=True))
     for chunk, own in groupby(rows, lambda row: row[0]):
         words, keys, counts = Counter(), [], []
-        for piece in _pieces(own):
+        for piece in _pieces(own, _PIECE):
             for held_out in (False, True):
                 texts = [text for _, held, text in piece if held == held_out]
                 if not texts:
@@ -217,6 +219,7 @@ def log_probabilities(counts: DataFrame) -> DataFrame:
     weighed = stored(counts.mapInArrow(_weigh_long, "key long, bits array<float>, ones double, zeros double, longer double"), "contexts")
     short = (weighed.where("bits is null").groupBy("key").agg(*[F.sum(c).alias(c) for c in ("ones", "zeros", "longer")])
              .toArrow().sort_by("key"))
+    # Keys of two bytes and the bits of a third: at most 2**24, however large the corpus.
     keys, *sums = [short.column(c).to_numpy() for c in ("key", "ones", "zeros", "longer")]
     keys = keys.astype(np.uint64)
     shared = counts.sparkSession.sparkContext.broadcast((keys, *_mixed(_weigh(keys, *sums, range(NEAR - 1, -1, -1))[1], 0.5)))
@@ -266,7 +269,7 @@ class _Words(dict):
         key = word_key(word)
         at = np.searchsorted(self.keys_, key)
         found = float(self.logs[at]) if at < len(self.keys_) and self.keys_[at] == key else -1.0
-        if len(self) > 500_000:
+        if len(self) > _REMEMBERED:
             self.clear()
         self[word] = found
         return found
@@ -299,7 +302,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
         scores, known = _Scores(found.column("key").to_numpy().astype(np.uint64), found.column("log").to_numpy()), _Words(*shared.value)
         rows = ((doc_id.as_py(), held.as_py(), lowered(text.as_py())) for doc_id, held, text in zip(*map(own.column, ("doc_id", "held_out", "text")), strict=True))
         scored = []
-        for piece in _pieces(rows):
+        for piece in _pieces(rows, _SCORED):
             texts = [row[-1] for row in piece]
             found, starts = codes(texts)
             sums = np.add.reduceat(scores(found), starts)
