@@ -26,12 +26,6 @@ def test_constraint_checks(spark, data_root):
     assert constraints.range_violations(facts, "Rating", 1, 5).count() == 0
 
 
-def test_defaults_fill_only_missing_cells(spark):
-    df = spark.createDataFrame([(None, None, None, None)], "CustomerID bigint, Age int, FirstName string, OrderDate date")
-    row = constraints.with_defaults(df).first()
-    assert (row.CustomerID, row.Age, row.FirstName, row.OrderDate) == (0, 0, "", None)
-
-
 def test_date_dim_one_row_per_new_date(spark):
     clean = spark.createDataFrame(
         [(3, dt.date(2024, 1, 2)), (1, dt.date(2024, 1, 1)), (2, dt.date(2024, 1, 2)), (4, None)],

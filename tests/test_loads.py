@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from voxstar.operators.dedup import first_per_key
 from voxstar.operators.ordering import consecutive_ids
-from voxstar.plans import etl, flow_jobs, landing_jobs
+from voxstar.plans import etl, flow_jobs, landing_jobs, star_store, warehouse_jobs
 from voxstar.schemas import WAREHOUSE_TABLES
 from voxstar.sources.csv_files import read_csv, write_csv
 from voxstar.sources.tables import read_landing, read_table
@@ -55,18 +55,18 @@ def test_warehouse_reload_appends_no_stored_key(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
     root = os.path.join(scratch, "wh")
     etl.load_raw_layer(spark, read_landing(spark, folder), f"{root}/raw")
-    etl.seed_warehouse(spark, folder, f"{root}/warehouse")
+    star_store.create_star_store(spark, f"{root}/warehouse", folder)
     clean = etl.clean_from_raw(spark, f"{root}/raw")
     first = {r.table_name: r.rows_appended
-             for r in etl.load_warehouse(spark, clean, f"{root}/warehouse", f"{root}/stage1").collect()}
+             for r in star_store.load_warehouse(spark, clean, f"{root}/warehouse").collect()}
     second = {r.table_name: r.rows_appended
-              for r in etl.load_warehouse(spark, clean, f"{root}/warehouse", f"{root}/stage2").collect()}
+              for r in star_store.load_warehouse(spark, clean, f"{root}/warehouse").collect()}
     assert first["FeedbackFact"] > 0
     assert all(v == 0 for k, v in second.items() if k != "DateDim")
     assert second["DateDim"] == first["DateDim"]
-    facts = read_table(spark, f"{root}/warehouse", "feedback_fact")
+    dims = star_store.star_tables(spark, f"{root}/warehouse")
+    facts = dims["feedback_fact"]
     assert facts.count() == facts.select("FeedbackID").distinct().count()
-    dims = {n: read_table(spark, f"{root}/warehouse", n) for n in WAREHOUSE_TABLES}
     from voxstar.operators.warehouse import orphan_keys
     given_orphans = orphan_keys(read_table(spark, folder, "feedback_fact"),
                                 {n: read_table(spark, folder, n) for n in WAREHOUSE_TABLES}).count()
@@ -91,7 +91,7 @@ def test_warehouse_export_round_trip(spark, data_root):
     summary = {r.table_name: r.rows_written for r in flow_jobs.warehouse_csv_export(spark, folder).collect()}
     assert set(summary) == {v[0] for v in WAREHOUSE_TABLES.values()}
     root = flow_jobs.work_root(spark, "export-check")
-    etl.export_warehouse(spark, folder, root)
+    star_store.export_warehouse(warehouse_jobs.warehouse_tables(spark, folder), root)
     for name, (display, _, columns) in WAREHOUSE_TABLES.items():
         original = read_table(spark, folder, name).select(*columns)
         original = original.select(*[F.col(c).cast(table_schema([c])[0].dataType) for c in columns])

@@ -1,4 +1,4 @@
-"""Table constraints as validation jobs: key uniqueness, foreign keys and column defaults.
+"""Table constraints as validation jobs: key uniqueness, foreign keys and value ranges.
 
 Parquet tables enforce no keys, so these run as aggregates and anti joins that return
 the offending rows instead of rejecting a write.
@@ -11,8 +11,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..schemas import column_type
-
 
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Key values stored more than once, and a NULL key if any row lacks one.
@@ -44,23 +42,3 @@ def range_violations(df: DataFrame, column: str, low: int, high: int) -> DataFra
     """Rows whose ``column`` is set and outside [low, high] (NULL passes)."""
     c = F.col(column)
     return df.where(c.isNotNull() & ~c.between(low, high))
-
-
-def default_for(column: str):
-    """The fallback value for a missing cell, by column name: 0 for ids, numbers, Age and
-    Rating, '' for other text; dates and amounts have none."""
-    kind = column_type(column).simpleString()
-    if "ID" in column or "Number" in column or column in ("Age", "Rating"):
-        return "0" if kind == "string" else 0
-    if kind == "string":
-        return ""
-    return None
-
-
-def with_defaults(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Replace NULLs by :func:`default_for` values (an opt-in step; loads keep NULLs)."""
-    out = []
-    for name in df.columns:
-        value = default_for(name) if (columns is None or name in columns) else None
-        out.append(F.coalesce(F.col(name), F.lit(value)).alias(name) if value is not None else F.col(name))
-    return df.select(*out)

@@ -33,7 +33,8 @@ def consistently_high_rated_products(facts: DataFrame, products: DataFrame,
              .where(F.col("rating_count") >= min_ratings))
     # Exact integer sums: products with equal ratings get equal figures, so ties are ties.
     n = F.col("rating_count")
-    variance = F.try_divide(n * F.col("_squares") - F.col("_sum") * F.col("_sum"), n * (n - 1))
+    wide = [F.col(c).cast("decimal(19,0)") for c in ("rating_count", "_squares", "_sum")]
+    variance = F.try_divide((wide[0] * wide[1] - wide[2] * wide[2]).cast("double"), n.cast("double") * (n - 1))
     stats = stats.withColumn("avg_rating", F.col("_sum") / n).withColumn("rating_stddev", F.sqrt(variance))
     order = [F.col("avg_rating").desc(), F.col("rating_stddev").asc_nulls_first(),
              F.col("ProductID").asc()]

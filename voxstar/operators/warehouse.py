@@ -8,7 +8,7 @@ maximum; facts resolve their date to the smallest DateID holding it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import DATE_PARTS, FACT_FOREIGN_KEYS, WAREHOUSE_TABLES
@@ -69,6 +69,36 @@ def fact_rows(clean: DataFrame, stored_facts: DataFrame, lookup: DataFrame) -> D
     return with_date.select(*columns)
 
 
+def merged_dates(dates: DataFrame, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """DateDim with the smallest DateID of each calendar date, and the facts pointing to it.
+
+    Rows without a date all stay, as do facts whose DateID is NULL or unknown. Only replaced ids are
+    looked up: at most one for each row that DateDim has too many.
+    """
+    first = F.min("DateID").over(Window.partitionBy("FeedbackDate"))
+    placed = dates.withColumn("_kept", F.when(F.col("FeedbackDate").isNull(), F.col("DateID")).otherwise(first))
+    replaced = placed.where("DateID != _kept").select("DateID", "_kept")
+    repointed = facts.join(replaced, "DateID", "left").withColumn("DateID", F.coalesce("_kept", "DateID"))
+    return placed.where("DateID = _kept").select(*dates.columns), repointed.select(*facts.columns)
+
+
+def dated_facts(facts: DataFrame, dates: DataFrame) -> DataFrame:
+    """Facts with the calendar date that DateDim holds under their DateID."""
+    return facts.join(dates.select("DateID", "FeedbackDate"), "DateID", "left").select(
+        "FeedbackID", "CustomerID", "CategoryID", "OrderID", "ProductID", "ReviewID", "Rating", "FeedbackDate")
+
+
+def date_use(clean: DataFrame, dates: DataFrame, stored_dates: DataFrame, new_facts: DataFrame) -> DataFrame:
+    """Per calendar date of cleaned feedback: its DateID in ``dates``, whether the date is new, and its new facts."""
+    ids = date_lookup(dates, dates.limit(0))
+    used = new_facts.groupBy("DateID").agg(F.count(F.lit(1)).alias("new_facts"))
+    known = stored_dates.select("FeedbackDate", F.lit(False).alias("is_new")).distinct()
+    return (clean.where(F.col("FeedbackDate").isNotNull()).select("FeedbackDate", *DATE_PARTS).distinct()
+            .join(ids, "FeedbackDate").join(known, "FeedbackDate", "left").join(used, "DateID", "left")
+            .select("FeedbackDate", "DateID", *DATE_PARTS, F.coalesce("is_new", F.lit(True)).alias("is_new"),
+                    F.coalesce("new_facts", F.lit(0)).cast("bigint").alias("new_facts")))
+
+
 def orphan_keys(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """(FeedbackID, fk_column, fk_value) for every non-NULL fact key missing from its dimension."""
     parts = []

@@ -13,9 +13,13 @@ from ..schemas import WAREHOUSE_TABLES
 from ..session import checkpoint_root
 from ..sources.tables import read_table
 from . import landing_jobs
+from .star_store import is_star_store, star_tables
 
 
 def warehouse_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The seven tables of a folder: plain ones, or those of a warehouse that loads add to."""
+    if is_star_store(spark, tables_dir):
+        return star_tables(spark, tables_dir)
     return {name: read_table(spark, tables_dir, name) for name in WAREHOUSE_TABLES}
 
 

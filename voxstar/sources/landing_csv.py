@@ -13,6 +13,8 @@ read them in parallel.
 from __future__ import annotations
 
 import csv
+import re
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +40,8 @@ def _path_without_scheme(path: str) -> str:
 
 
 def _relative(path: Column, root: str) -> Column:
-    prefix = _path_without_scheme(root) + "/"
+    """A file's location, given with ``%20`` for a space and the like, as its path below ``root``."""
+    prefix, path = _path_without_scheme(root) + "/", F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
     at = F.locate(prefix, path)
     return F.when(at > 0, F.substr(path, at + F.lit(len(prefix)))).otherwise(path)
 
@@ -57,14 +60,19 @@ def _layouts(spark: SparkSession, root: str) -> list[tuple[list[str], str, list[
             for row in found]
 
 
-def _parsed(spark: SparkSession, root: str, header: list[str], line_end: str) -> DataFrame:
-    """The records of the files under ``root`` read by one header.
+def _as_named(location: str) -> str:
+    """A file's location for Spark's readers, which take brackets and the like for patterns."""
+    return re.sub(r"([{}\[\]*?\\])", r"\\\1", unquote(location))
+
+
+def _parsed(spark: SparkSession, paths: str | list[str], header: list[str], line_end: str) -> DataFrame:
+    """The records of the files at or under ``paths``, read by one header.
 
     With the line end given, Spark leaves other line breaks within quotes as they are.
     """
     columns = [f"c{i} string" for i in range(len(header))]
     rows = (spark.read.schema(", ".join([*columns, "record string"])).options(**_FILES)
-            .csv(root, header=True, multiLine=True, lineSep=line_end, quote='"', escape='"', columnNameOfCorruptRecord="record"))
+            .csv(paths, header=True, multiLine=True, lineSep=line_end, quote='"', escape='"', columnNameOfCorruptRecord="record"))
     malformed = F.col("record").isNotNull()
     at = {name: i for i, name in enumerate(header)}
     fields = [F.when(~malformed, F.nullif(F.col(f"c{at[f]}"), F.lit(""))) if f in at else F.lit(None).cast("string") for f in LANDING_FIELDS]
@@ -86,9 +94,7 @@ def parse_landed_csv(spark: SparkSession, folder: str) -> DataFrame:
     root, staged = folder.rstrip("/"), work_root(spark, "landed-csv")
     layouts = _layouts(spark, root)
     for header, line_end, paths in layouts:
-        rows = _parsed(spark, root, header, line_end)
-        if len(layouts) > 1:
-            rows = rows.where(F.col("path").isin(paths))
+        rows = _parsed(spark, root if len(layouts) == 1 else [*map(_as_named, paths)], header, line_end)
         rows.write.mode("append").parquet(staged)
     records = spark.read.schema(RECORD_SCHEMA).parquet(staged) if layouts else spark.createDataFrame([], RECORD_SCHEMA)
     firsts = records.groupBy("path").agg(F.min("place").alias("first"))

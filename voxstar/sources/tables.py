@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from ..schemas import LANDING_FIELDS, LANDING_TEXT_SCHEMA
 
@@ -42,9 +41,6 @@ def write_table(df: DataFrame, folder: str, name: str, mode: str = "append") ->
 
 
 def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
-    """True when the table can be read (a missing path raises an analysis error)."""
-    try:
-        spark.read.parquet(table_path(folder, name)).schema
-    except AnalysisException:
-        return False
-    return True
+    """True when the table's file or folder is there, as its file system says."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
