@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "feedback_landing", "feedback_fact", "customer_dim", "product_dim", "order_dim", "review_dim",
-    "date_dim", "category_dim", "stop_words", "lemma_forms",
+    "date_dim", "date_dim_daily", "category_dim", "stop_words", "lemma_forms", "noun_lexicon", "review_comments",
 ]
 
 

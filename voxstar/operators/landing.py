@@ -80,6 +80,14 @@ def quarantine_reasons(typed: DataFrame) -> Column:
     return without_nulls([F.when(cond, F.lit(reason)) for reason, cond in _reason_flags()])
 
 
+def breaks_delivery() -> Column:
+    """True when a typed record breaks a constraint other than having a key, or holds an untypeable date."""
+    broken = F.lit(False)
+    for cond in [cond for reason, cond in _reason_flags() if reason != "missing_key"] + [F.col(f + "__bad") for f in DATE_FIELDS]:
+        broken = broken | cond
+    return broken
+
+
 def is_accepted() -> Column:
     """True when a typed record breaks no constraint."""
     rejected = F.lit(False)

@@ -63,13 +63,14 @@ def skip_report(accepted: DataFrame) -> DataFrame:
     return out
 
 
-def all_raw_rows(typed: DataFrame, only: Column | None = None) -> dict[str, DataFrame]:
+def all_raw_rows(typed: DataFrame, only: Column | None = None, with_source: bool = False) -> dict[str, DataFrame]:
     """All three raw tables from one pass over the typed records.
 
     Each record becomes one (table, key) candidate per raw table that carries only that
     table's columns (the others are NULL); a single first-row-wins aggregate over (table, key) keeps the first accepted
     candidate, and the result is split by table. Three consumers of the split share one
     scan, one typing pass and one shuffle (Spark reuses the identical exchange).
+    ``with_source`` adds the winning record's ``src_file`` and ``src_line``.
     """
     payload_cols = list(dict.fromkeys(c for _, cols in RAW_TABLES.values() for c in cols))
     candidates = F.array(*[
@@ -91,5 +92,5 @@ def all_raw_rows(typed: DataFrame, only: Column | None = None) -> dict[str, Data
     out = {}
     for table, (_, columns) in RAW_TABLES.items():
         out[table] = firsts.where(F.col("_first._t") == table).select(
-            *[F.col("_first." + c).alias(c) for c in columns])
+            *[F.col("_first." + c).alias(c) for c in columns + ["src_file", "src_line"] * with_source])
     return out

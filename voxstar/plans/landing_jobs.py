@@ -7,8 +7,9 @@ DataFrame; nothing runs until the caller acts on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import cleaning, landing, landing_audit, raw_layer
+from ..operators import cleaning, history, landing, landing_audit, raw_layer
 from ..sources.tables import read_landing, read_table
 
 
@@ -72,6 +73,19 @@ def clean_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.stage_counts(*raw_tables(spark, tables_dir))
 
 
+def landed_record_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fate of every landed record, from rejection to the warehouse."""
+    typed = typed_records(spark, tables_dir)
+    records = typed.groupBy("src_file", "src_line").agg(F.first("FeedbackID").alias("FeedbackID"), F.first(landing.is_accepted()).alias("accepted"))
+    return cleaning.record_outcomes(records, raw_layer.all_raw_rows(typed, only=landing.is_accepted(), with_source=True),
+                                    read_table(spark, tables_dir, "feedback_fact"))
+
+
+def product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All versions of each product's name, category and price, from the stored row to the latest landed one."""
+    return history.product_versions(typed_records(spark, tables_dir), read_table(spark, tables_dir, "product_dim"))
+
+
 def landing_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed field: missing, untypeable and distinct raw values."""
     typed = landing.typed_landing(read_landing(spark, tables_dir), keep_text=True)

@@ -328,3 +328,70 @@ FEEDBACK_ETL_RUN_SQL = (
     + " UNION ALL SELECT 'predicted_sentiments', (SELECT COUNT(*) FROM review_dim) "
     f"+ (SELECT COUNT(*) FROM ({_APPENDED['review_dim']}))"
 )
+
+NEW_WAREHOUSE_FACTS_SQL = f"""
+WITH {CLEAN_CTE}
+SELECT FeedbackID, CustomerID, CategoryID, OrderID, ProductID, ReviewID, Rating, FeedbackDate
+FROM clean WHERE FeedbackID NOT IN (SELECT FeedbackID FROM feedback_fact)
+"""
+
+WAREHOUSE_LOAD_PER_DATE_SQL = f"""
+WITH {CLEAN_CTE},
+used AS (SELECT FeedbackDate, COUNT(*) FILTER (WHERE FeedbackID NOT IN (SELECT FeedbackID FROM feedback_fact)) AS new_facts,
+                any_value(Year) AS Year, any_value(Month) AS Month, any_value(Day) AS Day, any_value(Week) AS Week, any_value(Quarter) AS Quarter
+         FROM clean GROUP BY FeedbackDate),
+known AS (SELECT FeedbackDate, MIN(DateID) AS DateID FROM date_dim_daily WHERE FeedbackDate IS NOT NULL GROUP BY FeedbackDate),
+added AS (SELECT FeedbackDate, (SELECT MAX(DateID) FROM date_dim_daily) + row_number() OVER (ORDER BY FeedbackDate) AS DateID
+          FROM used WHERE FeedbackDate NOT IN (SELECT FeedbackDate FROM known))
+SELECT u.FeedbackDate, COALESCE(k.DateID, a.DateID) AS DateID, Year, Month, Day, Week, Quarter, k.DateID IS NULL AS is_new, new_facts
+FROM used u LEFT JOIN known k ON u.FeedbackDate = k.FeedbackDate LEFT JOIN added a ON u.FeedbackDate = a.FeedbackDate
+"""
+
+DATE_DIM_COMPACTION_SQL = """
+WITH kept AS (SELECT DateID, MIN(DateID) OVER (PARTITION BY FeedbackDate) AS first FROM date_dim WHERE FeedbackDate IS NOT NULL)
+SELECT FeedbackID, CustomerID, CategoryID, COALESCE(k.first, f.DateID) AS DateID, OrderID, ProductID, ReviewID, Rating
+FROM feedback_fact f LEFT JOIN kept k ON f.DateID = k.DateID
+"""
+
+PRODUCT_HISTORY_SQL = f"""
+WITH {ACCEPTED_CTE},
+r AS (SELECT ProductID, ProductName, ProductCategory, ProductPrice, arrived_at, src_file, src_line, 1 AS n
+      FROM (SELECT DISTINCT ON (src_file, src_line) * FROM accepted) WHERE ProductID IS NOT NULL
+      UNION ALL SELECT ProductID, ProductName, ProductCategory, ProductPrice, NULL, NULL, NULL, 0 FROM product_dim),
+o AS (SELECT *, row_number() OVER (PARTITION BY ProductID ORDER BY arrived_at NULLS FIRST, src_file, src_line) AS place FROM r),
+s AS (SELECT o.*, CASE WHEN p.place IS NOT NULL AND o.ProductName IS NOT DISTINCT FROM p.ProductName
+             AND o.ProductCategory IS NOT DISTINCT FROM p.ProductCategory AND o.ProductPrice IS NOT DISTINCT FROM p.ProductPrice THEN 0 ELSE 1 END AS starts
+      FROM o LEFT JOIN o p ON o.ProductID = p.ProductID AND o.place = p.place + 1),
+v AS (SELECT *, SUM(starts) OVER (PARTITION BY ProductID ORDER BY place) AS version FROM s),
+g AS (SELECT ProductID, version, any_value(ProductName) AS ProductName, any_value(ProductCategory) AS ProductCategory,
+             any_value(ProductPrice) AS ProductPrice, MAX(CASE WHEN starts = 1 THEN arrived_at END) AS valid_from, SUM(n) AS n_records
+      FROM v GROUP BY ProductID, version)
+SELECT ProductID, CAST(version AS BIGINT) AS version, ProductName, ProductCategory, ProductPrice, valid_from,
+       lead(valid_from) OVER (PARTITION BY ProductID ORDER BY version) AS valid_to, CAST(n_records AS BIGINT) AS n_records
+FROM g
+"""
+
+STRICT_RAW_LOAD_SQL = f"""
+WITH {REASONS_CTE},
+r AS (SELECT DISTINCT ON (src_file, src_line) *, src_line // 20 AS batch,
+             len(list_filter(reasons, lambda x: x <> 'missing_key')) > 0 OR list_contains(bad_fields, 'FeedbackDate') OR list_contains(bad_fields, 'OrderDate') AS bad
+      FROM judged),
+d AS (SELECT src_file, batch, MIN(arrived_at) AS at, COUNT(*) AS n_records, COUNT(*) FILTER (WHERE bad) AS violations,
+             MIN(src_line) FILTER (WHERE bad) AS first_bad_line FROM r GROUP BY src_file, batch),
+w AS (SELECT r.src_file, r.batch, row_number() OVER (PARTITION BY FeedbackID ORDER BY d.at, r.src_file, r.batch, r.src_line) AS place
+      FROM r JOIN d ON r.src_file = d.src_file AND r.batch = d.batch WHERE violations = 0 AND FeedbackID IS NOT NULL)
+SELECT src_file, batch, n_records, violations, first_bad_line, violations = 0 AS loaded,
+       (SELECT COUNT(*) FROM w WHERE place = 1 AND w.src_file = d.src_file AND w.batch = d.batch) AS rows_stored
+FROM d
+"""
+
+LANDED_RECORD_OUTCOMES_SQL = (
+    f"WITH {RAW_TABLES_CTE}, joined AS ({_JOINED}), "
+    "r AS (SELECT DISTINCT ON (src_file, src_line) * FROM judged), "
+    "firsts AS (SELECT src_file, src_line FROM (SELECT *, row_number() OVER (PARTITION BY FeedbackID ORDER BY arrived_at, src_file, src_line) AS place "
+    "FROM r WHERE len(reasons) = 0) WHERE place = 1) "
+    "SELECT r.src_file, r.src_line, r.FeedbackID, CASE WHEN len(r.reasons) > 0 THEN 'rejected' WHEN f.src_file IS NULL THEN 'repeated_key' "
+    + " ".join(f"WHEN NOT COALESCE((SELECT {cond} FROM joined j WHERE j.FeedbackID = r.FeedbackID), false) THEN '{name}'" for name, cond in _FILTERS)
+    + " WHEN r.FeedbackID IN (SELECT FeedbackID FROM feedback_fact) THEN 'already_stored' ELSE 'loaded' END AS outcome "
+    "FROM r LEFT JOIN firsts f ON r.src_file = f.src_file AND r.src_line = f.src_line"
+)

@@ -14,6 +14,7 @@ from ..operators import classifier, metrics, text_features
 from ..session import checkpoint_root, work_root
 from ..sources.csv_files import write_csv
 from ..sources.tables import read_table
+from .landing_jobs import raw_feedback_load
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,6 +100,38 @@ def sentiment_classifier(spark: SparkSession, tables_dir: str, root: str | None
     return train_and_export(docs, root or work_root(spark, "sentiment"))[0]
 
 
+def score_reviews(model_path: str, reviews: DataFrame, stop_words: DataFrame, lemma_forms: DataFrame) -> DataFrame:
+    """Predict the sentiment of new reviews with a saved model: FeedbackID, ReviewID, Sentiment and the prediction.
+
+    Reviews without text are left out. Neither vocabulary nor model learns from them.
+    """
+    reviews = reviews.where(F.col("ReviewText").isNotNull())
+    tokens = text_features.review_tokens(reviews.select(F.col("FeedbackID").alias("ReviewID"), "ReviewText"), stop_words, lemma_forms)
+    docs = reviews.join(tokens.withColumnRenamed("ReviewID", "FeedbackID"), "FeedbackID")
+    return classifier.with_prediction(classifier.load_model(model_path), docs).select(
+        "FeedbackID", "ReviewID", "Sentiment", "Predicted_Sentiment", "Predicted_Sentiment_Numeric")
+
+
+def landed_review_scoring(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Predicted sentiment of all landed reviews, also of those whose own label is missing or invalid.
+
+    Uses the model saved at ``model_path``; without one, a model is fitted to the stored reviews and saved first.
+    """
+    if model_path is None:
+        model_path = work_root(spark, "sentiment-model")
+        classifier.save_model(_trained(spark, tables_dir)[1], model_path)
+    # Written once: tokenising and scoring both read the landed reviews.
+    landed = work_root(spark, "landed-reviews")
+    raw_feedback_load(spark, tables_dir).select("FeedbackID", "ReviewID", "ReviewText", "Sentiment").write.parquet(landed)
+    return score_reviews(model_path, spark.read.parquet(landed), read_table(spark, tables_dir, "stop_words"), read_table(spark, tables_dir, "lemma_forms"))
+
+
+def comment_noun_lemmas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every word of the review comments with its dictionary form and how often it occurs."""
+    return text_features.noun_lemmas(F.col("CommentText"), *[read_table(spark, tables_dir, name) for name in (
+        "review_comments", "stop_words", "lemma_forms", "noun_lexicon")])
+
+
 def _test_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, model = _trained(spark, tables_dir)
     return _pairs(model, docs)

@@ -64,3 +64,15 @@ c AS (SELECT Sentiment, term, COUNT(*) AS occurrences FROM terms GROUP BY Sentim
 r AS (SELECT *, row_number() OVER (PARTITION BY Sentiment ORDER BY occurrences DESC, term ASC) AS rank FROM c)
 SELECT Sentiment, CAST(rank AS INTEGER) AS rank, term, occurrences FROM r WHERE rank <= 20
 """
+
+COMMENT_NOUN_LEMMAS_SQL = f"""
+WITH stops AS (SELECT DISTINCT lower(regexp_replace(word, '^{_WS}+|{_WS}+$', '', 'g')) AS word FROM stop_words),
+pieces AS (SELECT unnest(regexp_split_to_array(lower(CommentText), '{_WS}+')) AS piece FROM review_comments WHERE CommentText IS NOT NULL),
+cores AS (SELECT regexp_replace(regexp_replace(piece, '^[^\\p{{L}}\\p{{N}}]+|[^\\p{{L}}\\p{{N}}]+$', '', 'g'), '(n''t|''s|''re|''ve|''ll|''d|''m)$', '') AS token FROM pieces),
+words AS (SELECT token, COUNT(*) AS occurrences FROM cores WHERE regexp_full_match(token, '[\\p{{L}}\\p{{N}}]+') AND token NOT IN (SELECT word FROM stops) GROUP BY token),
+endings AS (SELECT * FROM (VALUES ('', ''), ('s', ''), ('ses', 's'), ('ves', 'f'), ('xes', 'x'), ('zes', 'z'), ('ches', 'ch'), ('shes', 'sh'), ('men', 'man'), ('ies', 'y')) e(plural, one)),
+found AS (SELECT token, left(token, length(token) - length(plural)) || one AS noun FROM words, endings WHERE suffix(token, plural)),
+best AS (SELECT token, arg_min(noun, (length(noun), noun <> token)) AS noun FROM found WHERE noun IN (SELECT noun FROM noun_lexicon) GROUP BY token)
+SELECT w.token, COALESCE(l.lemma, b.noun, w.token) AS lemma, occurrences
+FROM words w LEFT JOIN lemma_forms l ON w.token = l.form LEFT JOIN best b ON w.token = b.token
+"""
