@@ -100,6 +100,16 @@ def with_reasons(typed: DataFrame) -> DataFrame:
     return typed.withColumn("reasons", quarantine_reasons(typed))
 
 
+def judged_records(landing: DataFrame) -> DataFrame:
+    """Landed records typed, with the ``reasons`` to reject them: for several uses of stored or cached records."""
+    return with_reasons(typed_landing(landing)).select("src_file", "src_line", "arrived_at", *LANDING_FIELDS, "reasons")
+
+
+def rejections(judged: DataFrame) -> DataFrame:
+    """One row per (src_file, src_line, reason) of a rejected record; copies add nothing."""
+    return judged.select("src_file", "src_line", F.explode("reasons").alias("reason")).dropDuplicates(["src_file", "src_line", "reason"])
+
+
 def accepted_records(typed: DataFrame) -> DataFrame:
     """Typed records that break no constraint (copies of a record are all kept)."""
     return typed.where(is_accepted())
