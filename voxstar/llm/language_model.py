@@ -288,7 +288,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     spark = docs.sparkSession
     held_out = F.coalesce(held_out, F.lit(False))
     texts = stored(docs.select("doc_id", held_out.alias("held_out"), "text")
-                   .mapInArrow(_chunked, "chunk long, doc_id long, held_out boolean, text string"), "chunks")
+                   .mapInArrow(_chunked, "chunk long, doc_id long, held_out boolean, text string"), "chunks", compression="zstd")
     counts = stored(count(texts), "counts")
     words = stored(counts.where("is_word").groupBy("key").agg(F.sum("n").alias("n")), "words")
     grams = counts.where("not is_word").select("chunk", "key", "n")

@@ -11,14 +11,14 @@ from ..session import work_root
 WHITE_SPACE = "\t\n\x0b\x0c\r "
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` to a fresh folder on the shared checkpoint storage and read it back.
 
     Later steps then read the table instead of computing it again, also after executors
-    were lost.
+    were lost. ``options`` go to the writer.
     """
     path = work_root(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
