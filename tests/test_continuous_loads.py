@@ -50,6 +50,23 @@ def test_a_load_reads_only_the_keys_near_its_own(spark, scratch):
     assert keys["Customer"].count() == 0
 
 
+def test_daily_counts_keep_only_days_that_can_still_change(spark, scratch):
+    source, state = f"{scratch}/landing", f"{scratch}/state"
+    arrivals = [("a.csv", ["2026-01-01", "2026-01-09", "2026-01-09"]), ("b.csv", ["2026-01-01", "2026-01-02", "2026-01-20"]),
+                ("a.csv", ["2026-01-01", "2026-01-09", "2026-01-09"]), ("b.csv", ["2026-01-01", "2026-01-02", "2026-01-20"]),
+                ("c.csv", ["2026-01-12", "2026-01-13", None])]
+    for day, (name, dates) in enumerate(arrivals, 1):
+        rows = [(name, line, day, {"FeedbackID": "1", "CustomerID": "1", "FeedbackDate": date}) for line, date in enumerate(dates, 1)]
+        landed(spark, rows).coalesce(1).write.mode("append").parquet(source)
+        ls.start_daily_sentiment_counts(ls.landing_stream(spark, source, files_per_batch=1), state, f"{scratch}/checkpoint").awaitTermination()
+    # The second file is held against 2 January, seven days before the 9th; the last against the 13th.
+    assert sorted(tuple(r) for r in ls.daily_sentiment_counts(spark, state).collect()) == [
+        (dt.date(2026, 1, day), "positive", n) for day, n in [(1, 1), (2, 1), (9, 2), (13, 1), (20, 1)]]
+    still_open = ls._left_open(spark, state, ls.OPEN_DAYS, ls.COUNTS_SCHEMA).collect()
+    assert sorted(r.FeedbackDate.day for r in still_open) == [13, 20]
+    assert {r.src_file for r in ls._left_open(spark, state, ls.OPEN_FILES, ls.FILES_SCHEMA).collect()} == {"b.csv", "c.csv"}
+
+
 def test_a_stop_between_raw_layer_and_warehouse_loses_no_fact(spark, scratch, monkeypatch):
     raw, source, star = (f"{scratch}/{name}" for name in ("raw", "landing", "warehouse"))
     start = lambda: ls.start_warehouse_load(ls.landing_stream(spark, source), raw, star, f"{scratch}/checkpoint").awaitTermination()
