@@ -128,3 +128,22 @@ def repeated_dates(dates: DataFrame, facts: DataFrame) -> DataFrame:
                 .agg(F.count("DateID").alias("n_ids"), F.min("DateID").alias("first_date_id"),
                      F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("fact_rows")))
     return per_date.where(F.col("n_ids") > 1)
+
+
+def with_contacts(customers: DataFrame, latest: DataFrame) -> DataFrame:
+    """CustomerDim rows with the contact details of ``latest`` where it has any; customers are neither added nor removed."""
+    new = latest.select("CustomerID", F.struct([c for c in latest.columns if c != "CustomerID"]).alias("latest"))
+    return customers.join(new, "CustomerID", "left").select(*[
+        F.coalesce(F.col("latest")[c], F.col(c)).alias(c) if c in latest.columns and c != "CustomerID" else F.col(c) for c in customers.columns])
+
+
+def keys_of_customers(tables: dict[str, DataFrame], customers: DataFrame) -> dict[str, DataFrame]:
+    """Keys of the rows that belong to ``customers`` alone: themselves, their facts, and the reviews and orders of no other fact."""
+    facts = tables["feedback_fact"]
+    own, others = facts.join(customers, "CustomerID", "left_semi"), facts.join(customers, "CustomerID", "left_anti")
+    keys = {"customer_dim": tables["customer_dim"].select("CustomerID").join(customers, "CustomerID", "left_semi"),
+            "feedback_fact": own.select("FeedbackID")}
+    for name in ["review_dim", "order_dim"]:
+        key = WAREHOUSE_TABLES[name][1]
+        keys[name] = tables[name].select(key).join(own.select(key), key, "left_semi").join(others.select(key), key, "left_anti")
+    return keys

@@ -395,3 +395,16 @@ LANDED_RECORD_OUTCOMES_SQL = (
     + " WHEN r.FeedbackID IN (SELECT FeedbackID FROM feedback_fact) THEN 'already_stored' ELSE 'loaded' END AS outcome "
     "FROM r LEFT JOIN firsts f ON r.src_file = f.src_file AND r.src_line = f.src_line"
 )
+
+
+def _latest_contact(column: str, usable: str) -> str:
+    return (f"COALESCE((SELECT arg_max(a.{column}, (a.arrived_at, a.src_file, a.src_line)) FROM accepted a "
+            f"WHERE a.CustomerID = c.CustomerID AND {usable}), c.{column}) AS {column}")
+
+
+CUSTOMER_CONTACT_REFRESH_SQL = (
+    f"WITH {ACCEPTED_CTE} SELECT CustomerID, FirstName, LastName, "
+    + _latest_contact("Email", "contains(a.Email, '@')") + ", "
+    + _latest_contact("PhoneNumber", "regexp_full_match(a.PhoneNumber, '[0-9]{10,}')")
+    + ", Gender, Age, " + _latest_contact("Location", "a.Location IS NOT NULL") + " FROM customer_dim c"
+)

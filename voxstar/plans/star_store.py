@@ -31,7 +31,8 @@ def is_star_store(spark: SparkSession, root: str) -> bool:
     return table_exists(spark, root, LOAD_LOG)
 
 
-def _log(spark: SparkSession, root: str) -> DataFrame:
+def load_log(spark: SparkSession, root: str) -> DataFrame:
+    """The committed loads and the tables that each replaced."""
     return spark.read.schema(LOAD_LOG_SCHEMA).parquet(table_path(root, LOAD_LOG))
 
 
@@ -48,7 +49,7 @@ def create_star_store(spark: SparkSession, root: str, base: str | None = None) -
 
 def star_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """All seven tables as the last committed load left them; later loads do not change what was opened."""
-    log = _log(spark, root)
+    log = load_log(spark, root)
     # One row for each table ever replaced.
     state = log.select("load", "base", F.explode_outer("replaced").alias("name")).groupBy("name").agg(
         F.max("load").alias("load"), F.max("base").alias("base")).collect()
@@ -70,7 +71,7 @@ def star_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def holds_batch(spark: SparkSession, root: str, batch: str) -> bool:
     """Whether a load of this name was committed."""
-    return not _log(spark, root).where(F.col("batch") == batch).isEmpty()
+    return not load_log(spark, root).where(F.col("batch") == batch).isEmpty()
 
 
 def commit_load(spark: SparkSession, root: str, rows: dict[str, DataFrame], batch: str | None = None, replace: bool = False) -> dict[str, int]:
@@ -78,7 +79,7 @@ def commit_load(spark: SparkSession, root: str, rows: dict[str, DataFrame], batc
 
     With ``replace`` they are new versions of these tables instead of additions.
     """
-    load, attempt, written = _log(spark, root).agg(F.max("load")).first()[0] + 1, uuid.uuid4().hex[:16], {}
+    load, attempt, written = load_log(spark, root).agg(F.max("load")).first()[0] + 1, uuid.uuid4().hex[:16], {}
     for name, df in rows.items():
         seen = Observation(f"{name}_written")
         df.observe(seen, F.count(F.lit(1)).alias("n")).write.parquet(f"{table_path(root, name)}/load={load}/attempt={attempt}")

@@ -126,6 +126,11 @@ def landed_review_scoring(spark: SparkSession, tables_dir: str, model_path: str
     return score_reviews(model_path, spark.read.parquet(landed), read_table(spark, tables_dir, "stop_words"), read_table(spark, tables_dir, "lemma_forms"))
 
 
+def suspect_review_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews whose text contradicts their stored label, as models that never saw them judge."""
+    return classifier.contradicted_labels(_with_fixed_split(spark, tables_dir, reused=True))
+
+
 def comment_noun_lemmas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every word of the review comments with its dictionary form and how often it occurs."""
     return text_features.noun_lemmas(F.col("CommentText"), *[read_table(spark, tables_dir, name) for name in (

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import insights, reports, warehouse
+from ..operators import insights, rating_drivers as drivers, recommendations, reports, warehouse
 from ..schemas import WAREHOUSE_TABLES
 from ..session import checkpoint_root
 from ..sources.tables import read_table
@@ -234,3 +234,20 @@ def approx_order_amount_quantiles_by_sentiment(spark: SparkSession, tables_dir:
             .join(t["order_dim"].select("OrderID", "TotalAmount"), "OrderID")
             .join(t["review_dim"].select("ReviewID", "Sentiment"), "ReviewID"))
     return sketches.approx_quantiles_by(rows, "Sentiment", "TotalAmount")
+
+
+def also_liked_products(spark: SparkSession, tables_dir: str, k: int = 5, min_customers: int = 2) -> DataFrame:
+    """For each product the ``k`` others that most of the same customers rated highly."""
+    return recommendations.also_liked(warehouse_tables(spark, tables_dir)["feedback_fact"], k, min_customers)
+
+
+def rating_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How age group, quarter, product category, topic and order status each shift the rating, the others held equal."""
+    t = warehouse_tables(spark, tables_dir)
+    rows = (t["feedback_fact"].select("CustomerID", "DateID", "ProductID", "CategoryID", "OrderID", "Rating")
+            .join(t["customer_dim"].select("CustomerID", reports.age_group().alias("AgeGroup")), "CustomerID")
+            .join(t["date_dim"].select("DateID", "Quarter"), "DateID")
+            .join(t["product_dim"].select("ProductID", "ProductCategory"), "ProductID")
+            .join(t["category_dim"].select("CategoryID", "CategoryName"), "CategoryID")
+            .join(t["order_dim"].select("OrderID", "OrderStatus"), "OrderID"))
+    return drivers.factor_effects(rows, ["AgeGroup", "Quarter", "ProductCategory", "CategoryName", "OrderStatus"], "Rating")

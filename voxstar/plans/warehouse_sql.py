@@ -229,3 +229,16 @@ SELECT d.Year, d.Month, COUNT(DISTINCT f.CustomerID) AS approx_customers, COUNT(
 FROM feedback_fact f JOIN date_dim d ON f.DateID = d.DateID
 GROUP BY d.Year, d.Month
 """
+
+ALSO_LIKED_PRODUCTS_SQL = """
+WITH likes AS (SELECT DISTINCT CustomerID, ProductID FROM feedback_fact
+               WHERE Rating IN (4, 5) AND CustomerID IS NOT NULL AND ProductID IS NOT NULL),
+sizes AS (SELECT ProductID, COUNT(*) AS n FROM likes GROUP BY ProductID),
+pairs AS (SELECT a.ProductID, b.ProductID AS AlsoLikedID, COUNT(*) AS both_liked FROM likes a JOIN likes b USING (CustomerID)
+          WHERE a.ProductID <> b.ProductID GROUP BY ALL HAVING COUNT(*) >= 2),
+scored AS (SELECT p.ProductID, AlsoLikedID, both_liked, both_liked / (s.n + o.n - both_liked) AS likeness
+           FROM pairs p JOIN sizes s ON s.ProductID = p.ProductID JOIN sizes o ON o.ProductID = AlsoLikedID)
+SELECT ProductID, CAST(row_number() OVER (PARTITION BY ProductID ORDER BY likeness DESC, AlsoLikedID) AS INT) AS rank,
+       AlsoLikedID, both_liked, likeness
+FROM scored QUALIFY rank <= 5
+"""
