@@ -6,6 +6,8 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from voxstar.operators.classifier import contradicted_labels
 from voxstar.operators.rating_drivers import factor_effects
@@ -61,6 +63,14 @@ def test_labels_that_the_text_contradicts(spark):
     assert found[61]["Predicted_Sentiment"] == "negative" and found[61]["label_probability"] == 0
 
 
+def test_two_labels_are_predicted_in_a_session_that_observed_rows(spark):
+    seen = Observation("rows")
+    assert spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).count() == 3 and seen.get["n"] == 3
+    # Reviews made up for the test.
+    rows = [(i, ["good great", "bad awful"][i % 2], ["positive", "negative"][i % 2]) for i in range(20)]
+    assert contradicted_labels(spark.createDataFrame(rows, "ReviewID bigint, processed_text string, Sentiment string"), folds=3).isEmpty()
+
+
 def test_one_label_elsewhere_is_the_prediction(spark):
     rows = [(0, "fine", "positive"), (1, "fine", "negative"), (6, "fine", "negative")]
     found = contradicted_labels(spark.createDataFrame(rows, "ReviewID bigint, processed_text string, Sentiment string")).collect()
