@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 from itertools import groupby
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -143,3 +144,36 @@ def test_a_saved_model_scores_without_its_training_reviews(spark, scratch):
     found = {r.FeedbackID: r for r in got.collect()}
     assert set(found) == {1, 2, 3} and (found[1].Predicted_Sentiment, found[1].Predicted_Sentiment_Numeric) == ("positive", 1)
     assert found[2].Predicted_Sentiment == "negative" and found[2].Sentiment == "mixed" and found[3].Predicted_Sentiment in words
+
+
+def test_runs_of_few_files_read_the_landing_once(spark, scratch):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(name):
+        reads.add(1)
+        return name
+
+    records = landed(spark, [row for k in range(6) for row in feedback(3 * k, 3 * k + 4, f"{k}.csv", 1 + k)])
+    watched = records.withColumn("FirstName", F.udf(counted, "string").asNondeterministic()("FirstName"))
+    assert [run.files for run in etl.load_raw_layer(spark, watched, scratch, files_per_run=2)] == [2, 2, 2]
+    assert reads.value == 24
+    assert sorted(r.FeedbackID for r in etl.read_raw_table(spark, scratch, "Feedback").collect()) == list(range(19))
+
+
+def part_files(folder: str) -> int:
+    return len(list(Path(folder).rglob("part-*.parquet")))
+
+
+@pytest.fixture()
+def many_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_a_small_batch_makes_one_file_per_warehouse_table(spark, scratch, many_partitions):
+    landed(spark, feedback(0, 30, "a.csv", 1)).coalesce(1).write.parquet(f"{scratch}/landing")
+    ls.start_warehouse_load(ls.landing_stream(spark, f"{scratch}/landing"), f"{scratch}/raw", f"{scratch}/star", f"{scratch}/checkpoint").awaitTermination()
+    assert star_store.star_tables(spark, f"{scratch}/star")["feedback_fact"].count() == 30
+    assert part_files(f"{scratch}/star/review_dim.parquet") == 1
