@@ -135,3 +135,22 @@ def test_heavy_hitters_against_exact_counts(spark):
     for term, value in exact.items():
         if value > kth + eps * total:
             assert term in got
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_reviews_are_tokenised_without_a_shuffle(spark):
+    reviews = spark.createDataFrame([(1, "The boxes, don't!"), (2, "the"), (3, None), (4, "Mice and BOXES")], "ReviewID long, ReviewText string")
+    lemmas = spark.createDataFrame([("boxes", "box"), ("mice", "mouse"), ("mice", "mickey")], "form string, lemma string")
+    tokens = text_features.review_tokens(reviews, spark.createDataFrame([("The ",), (None,)], "word string"), lemmas)
+    assert "Exchange" not in plan_of(tokens)
+    assert {r.ReviewID: r.processed_text for r in tokens.collect()} == {1: "box do", 2: "", 3: None, 4: "mickey mouse and box"}
+
+
+def test_a_vocabulary_reads_its_documents_once(spark, scratch):
+    spark.createDataFrame([("red box red",), ("blue box",), (None,)], "processed_text string").write.parquet(f"{scratch}/docs")
+    vocabulary = text_features.fit_vocabulary(spark.read.parquet(f"{scratch}/docs"), 2)
+    assert plan_of(vocabulary).count("FileScan") == 2  # top terms and number of documents, from the same counts
+    assert {(r.term, r.term_count, r.doc_count) for r in vocabulary.collect()} == {("box", 2, 2), ("red", 2, 1)}
