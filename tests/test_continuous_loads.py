@@ -172,6 +172,13 @@ def many_partitions(spark):
     spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def test_a_small_batch_of_daily_counts_makes_one_file_per_table(spark, scratch, many_partitions):
+    landed(spark, feedback(0, 30, "a.csv", 1)).coalesce(1).write.parquet(f"{scratch}/landing")
+    ls.start_daily_sentiment_counts(ls.landing_stream(spark, f"{scratch}/landing"), f"{scratch}/state", f"{scratch}/checkpoint").awaitTermination()
+    assert [r.n for r in ls.daily_sentiment_counts(spark, f"{scratch}/state").collect()] == [6] * 5
+    assert part_files(f"{scratch}/state/{ls.OPEN_DAYS}.parquet") == 1
+
+
 def test_a_small_batch_makes_one_file_per_warehouse_table(spark, scratch, many_partitions):
     landed(spark, feedback(0, 30, "a.csv", 1)).coalesce(1).write.parquet(f"{scratch}/landing")
     ls.start_warehouse_load(ls.landing_stream(spark, f"{scratch}/landing"), f"{scratch}/raw", f"{scratch}/star", f"{scratch}/checkpoint").awaitTermination()
