@@ -172,6 +172,14 @@ def many_partitions(spark):
     spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def test_a_small_batch_of_rejected_records_makes_one_file(spark, scratch, many_partitions):
+    rows = [(name, line, day, fields | {"Rating": "9"}) for name, line, day, fields in feedback(0, 30, "a.csv", 1)]
+    landed(spark, rows).coalesce(1).write.parquet(f"{scratch}/landing")
+    ls.start_quarantine_stream(ls.landing_stream(spark, f"{scratch}/landing"), f"{scratch}/state", f"{scratch}/checkpoint").awaitTermination()
+    assert ls.quarantined_records(spark, f"{scratch}/state").count() == 30
+    assert part_files(f"{scratch}/state/{ls.QUARANTINE}.parquet") == 1
+
+
 def test_a_small_batch_of_daily_counts_makes_one_file_per_table(spark, scratch, many_partitions):
     landed(spark, feedback(0, 30, "a.csv", 1)).coalesce(1).write.parquet(f"{scratch}/landing")
     ls.start_daily_sentiment_counts(ls.landing_stream(spark, f"{scratch}/landing"), f"{scratch}/state", f"{scratch}/checkpoint").awaitTermination()
