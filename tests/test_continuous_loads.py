@@ -187,6 +187,14 @@ def test_a_small_batch_of_daily_counts_makes_one_file_per_table(spark, scratch,
     assert part_files(f"{scratch}/state/{ls.OPEN_DAYS}.parquet") == 1
 
 
+def test_a_small_batch_of_new_feedback_makes_one_file_per_table(spark, scratch, many_partitions):
+    landed(spark, feedback(0, 30, "a.csv", 1)).coalesce(1).write.parquet(f"{scratch}/landing")
+    ls.start_raw_ingest(ls.landing_stream(spark, f"{scratch}/landing"), f"{scratch}/raw", f"{scratch}/checkpoint").awaitTermination()
+    assert etl.read_raw_table(spark, f"{scratch}/raw", "Feedback").count() == 30
+    assert part_files(f"{scratch}/raw/Feedback.parquet/run=1") == 1
+    assert part_files(f"{scratch}/raw/{ls.CUSTOMER_COUNTS}.parquet") == 1
+
+
 def test_a_small_batch_makes_one_file_per_warehouse_table(spark, scratch, many_partitions):
     landed(spark, feedback(0, 30, "a.csv", 1)).coalesce(1).write.parquet(f"{scratch}/landing")
     ls.start_warehouse_load(ls.landing_stream(spark, f"{scratch}/landing"), f"{scratch}/raw", f"{scratch}/star", f"{scratch}/checkpoint").awaitTermination()
