@@ -200,3 +200,12 @@ def test_a_small_batch_makes_one_file_per_warehouse_table(spark, scratch, many_p
     ls.start_warehouse_load(ls.landing_stream(spark, f"{scratch}/landing"), f"{scratch}/raw", f"{scratch}/star", f"{scratch}/checkpoint").awaitTermination()
     assert star_store.star_tables(spark, f"{scratch}/star")["feedback_fact"].count() == 30
     assert part_files(f"{scratch}/star/review_dim.parquet") == 1
+
+
+def test_a_small_batch_of_daily_counts_takes_few_tasks(spark, scratch, many_partitions):
+    landed(spark, feedback(0, 30, "a.csv", 1)).coalesce(1).write.parquet(f"{scratch}/landing")
+    query = ls.start_daily_sentiment_counts(ls.landing_stream(spark, f"{scratch}/landing"), f"{scratch}/state", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(str(query.runId)) for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages if stage) < 40
