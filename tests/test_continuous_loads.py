@@ -209,3 +209,15 @@ def test_a_small_batch_of_daily_counts_takes_few_tasks(spark, scratch, many_part
     tracker = spark.sparkContext.statusTracker()
     stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(str(query.runId)) for stage in tracker.getJobInfo(job).stageIds]
     assert stages and max(stage.numTasks for stage in stages if stage) < 40
+
+
+def test_rejected_records_of_all_batches_lie_in_one_folder(spark, scratch):
+    for day, (name, last) in enumerate([("a.csv", 5), ("a.csv", 5), ("b.csv", 8)], 1):
+        rows = [(name, line, day, fields | {"Rating": "9"}) for _, line, _, fields in feedback(0, last, name, day)]
+        landed(spark, rows).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        ls.start_quarantine_stream(ls.landing_stream(spark, f"{scratch}/landing"), f"{scratch}/state", f"{scratch}/checkpoint").awaitTermination()
+    # A stream with a checkpoint of its own meets the same records again.
+    ls.start_quarantine_stream(ls.landing_stream(spark, f"{scratch}/landing"), f"{scratch}/state", f"{scratch}/other").awaitTermination()
+    assert sorted(map(tuple, ls.quarantined_records(spark, f"{scratch}/state").collect())) == [
+        (name, line, "rating_range") for name, last in (("a.csv", 5), ("b.csv", 8)) for line in range(2, last + 2)]
+    assert len({part.parent for part in Path(f"{scratch}/state/{ls.QUARANTINE}.parquet").rglob("part-*.parquet")}) == 1
