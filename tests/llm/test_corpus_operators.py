@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from voxstar.llm import byte_pairs, fingerprints, language_model, line_dedup, near_duplicates
+from voxstar.llm import byte_pairs, fingerprints, language_model, line_dedup, near_duplicates, repeated_passages
 from voxstar.llm import quality_classifier, quality_rules, source_mixing, token_lengths, weak_labels, web_archive
 from voxstar.session import work_root
 
@@ -333,3 +333,13 @@ def test_a_very_small_share_of_hashes_is_still_drawn(spark):
     rows = spark.createDataFrame([(h,) for h in hashes], "h long")
     count = lambda share: rows.where(quality_classifier.drawn(F.col("h"), share)).count()
     assert (count(1e-10), count(0.5), count(1.0)) == (2, 4, 5)
+
+
+def test_runs_travel_with_one_number_for_place_and_windows(spark):
+    texts = {k: bytes(97 + (k * j * j + j // 7) % 26 for j in range(40 + 37 * k)) for k in range(8)}
+    rows = spark.createDataFrame([(k, 0, bytearray(text)) for k, text in texts.items()], "doc_id long, text_key long, text binary")
+    found = {k: [] for k in texts}
+    for row in repeated_passages._anchored(rows, 50, True).select("doc_id", "place").collect():
+        first, windows = divmod(row.place, 50)
+        found[row.doc_id] += range(first, first + windows)
+    assert {k: sorted(places) for k, places in found.items()} == {k: list(range(max(0, len(text) - 49))) for k, text in texts.items()}

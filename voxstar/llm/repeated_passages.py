@@ -78,7 +78,11 @@ def _pieces(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes]]]:
 
 
 def _anchored(texts: DataFrame, length: int, with_text: bool) -> DataFrame:
-    """The runs of all texts: ``anchor`` and ``doc_id``; ``with_text`` adds the hash of the ``run``, ``text_key``, ``start`` and ``windows``."""
+    """The runs of all texts: ``anchor`` and ``doc_id``; ``with_text`` adds the hash of the ``run``, ``text_key`` and ``place``.
+
+    ``place`` holds where the run starts, times ``length``, plus its number of windows, which is always smaller.
+    One number takes less room on its way than two.
+    """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, held in _pieces(batch):
@@ -91,10 +95,10 @@ def _anchored(texts: DataFrame, length: int, with_text: bool) -> DataFrame:
                     ends = (starts + counts + length - 1).tolist()
                     hashes = (xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends, strict=True))
                     columns |= {"run": pa.array(np.fromiter(hashes, np.uint64, len(starts)).view(np.int64)), "text_key": batch.column(1).take(pa.array(row + first)),
-                                "start": pa.array((starts - begins[row]).astype(np.int32)), "windows": pa.array(counts.astype(np.int32))}
+                                "place": pa.array((starts - begins[row]) * length + counts)}
                 yield pa.RecordBatch.from_pydict(columns)
 
-    more = ", run long, text_key long, start int, windows int" if with_text else ""
+    more = ", run long, text_key long, place long" if with_text else ""
     return texts.where("doc_id is not null").mapInArrow(find, "anchor long, doc_id long" + more)
 
 
@@ -125,7 +129,8 @@ def repeated_windows(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     # First digit: anchors in more than one document.
     shared = (_anchored(texts, length, False).groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
               .where("least != most").select("anchor"))
-    live = stored(_anchored(texts, length, True).join(stored(shared, "shared-anchors"), "anchor"), "shared-runs")
+    live = stored(_anchored(texts, length, True).join(stored(shared, "shared-anchors"), "anchor").select(
+        "anchor", "doc_id", "run", "text_key", F.floor(F.col("place") / length).cast("int").alias("start"), (F.col("place") % length).cast("int").alias("windows")), "shared-runs")
     # Second digit: runs as a whole. Those left in their first document may still hold windows of other runs.
     kinds = live.groupBy("anchor", "run").agg(F.min("doc_id").alias("least"))
     several = kinds.groupBy("anchor").agg((F.count(F.lit(1)) > 1).alias("several"))
