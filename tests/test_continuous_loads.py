@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from voxstar.operators import classifier, history, warehouse
-from voxstar.plans import etl, star_store, text_jobs
+from voxstar.plans import corrections, etl, star_store, text_jobs
 from voxstar.schemas import LANDING_FIELDS, LANDING_TEXT_SCHEMA
 from voxstar.streaming import landing_stream as ls
 
@@ -221,3 +221,36 @@ def test_rejected_records_of_all_batches_lie_in_one_folder(spark, scratch):
     assert sorted(map(tuple, ls.quarantined_records(spark, f"{scratch}/state").collect())) == [
         (name, line, "rating_range") for name, last in (("a.csv", 5), ("b.csv", 8)) for line in range(2, last + 2)]
     assert len({part.parent for part in Path(f"{scratch}/state/{ls.QUARANTINE}.parquet").rglob("part-*.parquet")}) == 1
+
+
+def raw_layer_rows(spark, root: str) -> dict[str, list]:
+    tables = {table: etl.read_raw_table(spark, root, table) for table in etl.RAW_TABLES}
+    tables |= {name: etl.read_committed(spark, root, name, schema) for name, schema in
+               (("Quarantine", etl.QUARANTINE_SCHEMA), ("SkippedKeys", corrections.SKIPPED_SCHEMA))}
+    tables["index"] = spark.read.schema(etl.KEY_INDEX_SCHEMA).parquet(f"{root}/{etl.KEY_INDEX}.parquet").drop("attempt")
+    return {name: sorted(map(repr, rows.collect())) for name, rows in tables.items()}
+
+
+def test_a_new_file_is_not_compared_with_earlier_rejected_records(spark, scratch, monkeypatch):
+    read, read_runs = [], etl._run_partitioned
+    monkeypatch.setattr(etl, "_run_partitioned", lambda spark, root, table, *a, **k: read.append(table) or read_runs(spark, root, table, *a, **k))
+    again = []
+    for name, day in [("a.csv", 1), ("b.csv", 2), ("a.csv", 3)]:
+        rows = [(name, line, day, fields | {"Rating": "9"}) for _, line, _, fields in feedback(0, 5, name, day)]
+        read.clear()
+        etl.load_raw_records(spark, landed(spark, rows), scratch)
+        again.append("Quarantine" in read)
+    assert again == [False, False, True]
+    assert etl.read_committed(spark, scratch, "Quarantine", etl.QUARANTINE_SCHEMA).count() == 10
+
+
+def test_small_and_large_loads_store_the_same(spark, scratch, monkeypatch):
+    rows = feedback(0, 9, "a.csv", 1) + feedback(5, 14, "b.csv", 2) + feedback(5, 14, "b.csv", 2) + feedback(12, 20, "c.csv", 3)
+    rows[3][3]["Rating"], rows[12][3]["FeedbackID"], rows[13][3]["CustomerID"] = "9", None, None
+    stored = []
+    for limit in (etl.SMALL_LOAD, 0):
+        monkeypatch.setattr(etl, "SMALL_LOAD", limit)
+        for part in (rows[:20], rows[20:], rows[9:18]):
+            etl.load_raw_records(spark, landed(spark, part), f"{scratch}/{limit}")
+        stored.append(raw_layer_rows(spark, f"{scratch}/{limit}"))
+    assert stored[0] == stored[1] and all(stored[0].values())
