@@ -5,23 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import work_root
+from ..sources.tables import stored
 
 #: The white space that separates words: tab, line feed, vertical tab, form feed, carriage return, space.
 WHITE_SPACE = "\t\n\x0b\x0c\r "
 
 
-def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
-    """Write ``df`` to a fresh folder on the shared checkpoint storage and read it back.
-
-    Later steps then read the table instead of computing it again, also after executors
-    were lost. ``options`` go to the writer.
-    """
-    path = work_root(df.sparkSession, name)
-    df.write.options(**options).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def spare(df: DataFrame, *names: str) -> list[str]:
     """The names, each with as many underscores in front as it takes to differ from the columns of ``df``."""
     taken, found = {c.lower() for c in df.columns}, []

@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import insights, rating_drivers as drivers, recommendations, reports, warehouse
-from ..schemas import WAREHOUSE_TABLES
-from ..session import checkpoint_root
-from ..sources.tables import read_table
+from ..schemas import DATE_PARTS, WAREHOUSE_TABLES
+from ..sources.tables import read_table, stored
 from . import landing_jobs
 from .star_store import is_star_store, star_tables
 
@@ -63,10 +62,10 @@ def feedback_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """FeedbackFact rows a load appends, each date resolved to its smallest DateID.
 
     The cleaned rows feed both the DateDim numbering and the facts, so they are
-    checkpointed once to the shared checkpoint folder rather than cleaned twice.
+    stored once in the shared checkpoint folder rather than cleaned twice.
     """
-    checkpoint_root(spark)
-    clean = landing_jobs.clean_feedback(spark, tables_dir).checkpoint(eager=True)
+    clean = stored(landing_jobs.clean_feedback(spark, tables_dir).select(
+        "FeedbackDate", *DATE_PARTS, *[c for c in WAREHOUSE_TABLES["feedback_fact"][2] if c != "DateID"]), "clean-feedback")
     stored_dates = read_table(spark, tables_dir, "date_dim")
     appended_dates = warehouse.date_dim_rows(clean, stored_dates)
     lookup = warehouse.date_lookup(stored_dates, appended_dates)
