@@ -35,3 +35,11 @@ def test_a_stored_table_is_computed_once(spark, counted):
     table = stored(spark.range(20).select(pass_on(F.col("id").cast("string")).alias("text")), "once")
     assert table.count() == 20 and table.where("text = '7'").count() == 1
     assert seen.value == 20
+
+
+def test_the_vocabulary_reads_each_document_once(spark, counted):
+    pass_on, seen = counted
+    docs = spark.createDataFrame([("red red shoe",), ("blue shoe",), (None,)], "processed_text string").repartition(1)
+    rows = text_features.fit_vocabulary(docs.withColumn("processed_text", pass_on("processed_text"))).collect()
+    assert {(r["term"], r["term_count"], r["doc_count"]) for r in rows} == {("red", 2, 1), ("shoe", 2, 2), ("blue", 1, 1)}
+    assert seen.value == 3
