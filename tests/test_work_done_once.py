@@ -43,3 +43,11 @@ def test_the_vocabulary_reads_each_document_once(spark, counted):
     rows = text_features.fit_vocabulary(docs.withColumn("processed_text", pass_on("processed_text"))).collect()
     assert {(r["term"], r["term_count"], r["doc_count"]) for r in rows} == {("red", 2, 1), ("shoe", 2, 2), ("blue", 1, 1)}
     assert seen.value == 3
+
+
+def test_term_weights_are_dealt_out_by_the_length_of_the_texts(spark, monkeypatch):
+    monkeypatch.setattr(text_features, "TASK_CHARACTERS", 10, raising=False)
+    docs = spark.createDataFrame([(i, "red shoe" + " shoe" * i) for i in range(12)], "ReviewID long, processed_text string")
+    weights = text_features.tfidf_long(docs, text_features.fit_vocabulary(docs))
+    assert weights.rdd.getNumPartitions() == 43  # 426 characters
+    assert weights.count() == 24
