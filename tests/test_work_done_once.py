@@ -51,3 +51,12 @@ def test_term_weights_are_dealt_out_by_the_length_of_the_texts(spark, monkeypatc
     weights = text_features.tfidf_long(docs, text_features.fit_vocabulary(docs))
     assert weights.rdd.getNumPartitions() == 43  # 426 characters
     assert weights.count() == 24
+
+
+def test_the_skip_report_types_each_record_once(spark, counted, monkeypatch):
+    pass_on, seen = counted
+    records = landed(spark, 10).withColumn("FeedbackID", pass_on("FeedbackID"))
+    monkeypatch.setattr(landing_jobs, "read_landing", lambda *_: records)
+    skipped = landing_jobs.raw_load_skip_report(spark, "").collect()
+    assert {(r["table_name"], r["src_line"], r["key_value"]) for r in skipped} == {("Customer", 2 * i + 1, i) for i in range(5)}
+    assert seen.value == 10

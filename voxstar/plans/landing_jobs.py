@@ -10,17 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, history, landing, landing_audit, raw_layer
-from ..sources.tables import read_landing, read_table
+from ..schemas import LANDING_ORDER, RAW_TABLES
+from ..sources.tables import read_landing, read_table, stored
 
 
 def typed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.typed_landing(read_landing(spark, tables_dir))
 
 
-def accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.accepted_records(typed_records(spark, tables_dir))
-
-
 def _first_accepted(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     """First accepted record per key of one raw table; acceptance is tested inside the
     aggregate so the typing projection runs once."""
@@ -59,8 +56,12 @@ def raw_category_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_load_skip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted records whose key an earlier record already claimed, per raw table."""
-    return raw_layer.skip_report(accepted(spark, tables_dir))
+    """Accepted records whose key an earlier record already claimed, per raw table.
+
+    The keys are stored once: the report reads them several times per table, and typing takes most of the time.
+    """
+    keys = typed_records(spark, tables_dir).select(*LANDING_ORDER, *[key for key, _ in RAW_TABLES.values()], landing.is_accepted().alias("accepted"))
+    return raw_layer.skip_report(stored(keys, "landed-keys").where("accepted"))
 
 
 def clean_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
