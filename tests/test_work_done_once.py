@@ -60,3 +60,16 @@ def test_the_skip_report_types_each_record_once(spark, counted, monkeypatch):
     skipped = landing_jobs.raw_load_skip_report(spark, "").collect()
     assert {(r["table_name"], r["src_line"], r["key_value"]) for r in skipped} == {("Customer", 2 * i + 1, i) for i in range(5)}
     assert seen.value == 10
+
+
+def test_csv_records_are_numbered_without_a_shuffle(spark, scratch):
+    for name in "ab":
+        with open(f"{scratch}/{name}.csv", "w", encoding="utf-8") as handle:
+            handle.write("FeedbackID,ReviewText\n1,good\n2,bad\n")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        records = parse_landed_csv(spark, scratch)
+        assert "SortMergeJoin" not in records._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r["src_file"], r["record_no"]) for r in records.collect()) == [("a.csv", 1), ("a.csv", 2), ("b.csv", 1), ("b.csv", 2)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

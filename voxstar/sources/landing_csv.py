@@ -98,7 +98,8 @@ def parse_landed_csv(spark: SparkSession, folder: str) -> DataFrame:
         rows.write.mode("append").parquet(staged)
     records = spark.read.schema(RECORD_SCHEMA).parquet(staged) if layouts else spark.createDataFrame([], RECORD_SCHEMA)
     firsts = records.groupBy("path").agg(F.min("place").alias("first"))
-    return records.join(firsts, "path").select(
+    # One row per file, so the records need not be shuffled to it.
+    return records.join(F.broadcast(firsts), "path").select(
         _relative(F.col("path"), root).alias("src_file"), (F.col("place") - F.col("first") + 1).alias("record_no"),
         "arrived_at", "problem", "record", *LANDING_FIELDS)
 
