@@ -73,3 +73,14 @@ def test_csv_records_are_numbered_without_a_shuffle(spark, scratch):
         assert sorted((r["src_file"], r["record_no"]) for r in records.collect()) == [("a.csv", 1), ("a.csv", 2), ("b.csv", 1), ("b.csv", 2)]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_scoring_landed_reviews_shuffles_only_what_it_reads(spark, monkeypatch):
+    monkeypatch.setattr(landing_jobs, "read_landing", lambda *_: landed(spark, 4))
+    monkeypatch.setattr(text_jobs, "read_table", lambda _, __, name: spark.createDataFrame(
+        [], {"stop_words": "word string", "lemma_forms": "form string, lemma string"}[name]))
+    monkeypatch.setattr(text_jobs, "score_reviews", lambda path, reviews, *_: reviews)
+    reviews = text_jobs.landed_review_scoring(spark, "", "saved")
+    packed = next(line for line in reviews._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line)
+    assert "ReviewText, ReviewText#" in packed and "ProductName, ProductName#" not in packed
+    assert sorted(r["ReviewText"] for r in reviews.collect()) == [f"good {i}" for i in range(4)]

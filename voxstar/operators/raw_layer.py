@@ -16,9 +16,13 @@ from ..schemas import LANDING_ORDER, RAW_TABLES
 from .dedup import first_per_key, new_keys_only, skipped_records
 
 
-def raw_rows(accepted: DataFrame, table: str, only: Column | None = None) -> DataFrame:
-    """First row per key, in landing order, of one raw table (among rows meeting ``only``)."""
-    key, columns = RAW_TABLES[table]
+def raw_rows(accepted: DataFrame, table: str, only: Column | None = None, columns: list[str] | None = None) -> DataFrame:
+    """First row per key, in landing order, of one raw table (among rows meeting ``only``).
+
+    Name the ``columns`` that are needed if they are not all: the others are then not shuffled.
+    """
+    key, own = RAW_TABLES[table]
+    columns = columns or own
     return first_per_key(accepted, key, LANDING_ORDER, columns, only=only).select(*columns)
 
 

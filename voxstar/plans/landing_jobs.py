@@ -18,10 +18,10 @@ def typed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.typed_landing(read_landing(spark, tables_dir))
 
 
-def _first_accepted(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+def _first_accepted(spark: SparkSession, tables_dir: str, table: str, columns: list[str] | None = None) -> DataFrame:
     """First accepted record per key of one raw table; acceptance is tested inside the
     aggregate so the typing projection runs once."""
-    return raw_layer.raw_rows(typed_records(spark, tables_dir), table, only=landing.is_accepted())
+    return raw_layer.raw_rows(typed_records(spark, tables_dir), table, landing.is_accepted(), columns)
 
 
 def raw_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -40,9 +40,9 @@ def landing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.quarantine(typed_records(spark, tables_dir))
 
 
-def raw_feedback_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw Feedback rows: first accepted record per FeedbackID in landing order."""
-    return _first_accepted(spark, tables_dir, "Feedback")
+def raw_feedback_load(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Raw Feedback rows, or some of their columns: first accepted record per FeedbackID in landing order."""
+    return _first_accepted(spark, tables_dir, "Feedback", columns)
 
 
 def raw_customer_load(spark: SparkSession, tables_dir: str) -> DataFrame:

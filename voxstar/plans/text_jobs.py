@@ -113,7 +113,7 @@ def landed_review_scoring(spark: SparkSession, tables_dir: str, model_path: str
     if model_path is None:
         model_path = work_root(spark, "sentiment-model")
         classifier.save_model(_trained(spark, tables_dir)[1], model_path)
-    landed = raw_feedback_load(spark, tables_dir).select("FeedbackID", "ReviewID", "ReviewText", "Sentiment")
+    landed = raw_feedback_load(spark, tables_dir, ["FeedbackID", "ReviewID", "ReviewText", "Sentiment"])
     return score_reviews(model_path, landed, read_table(spark, tables_dir, "stop_words"), read_table(spark, tables_dir, "lemma_forms"))
 
 
